@@ -29,11 +29,12 @@ def _key_names(order: Sequence[str]) -> list[str]:
 
 
 def global_position(df: DataFrame, order: Sequence[str], name: str = "position",
-                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int = ROWS_PER_BUCKET, weight: str | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ascending ``order``.
 
-    ``order`` must be column names whose values together are unique, so that
-    positions are deterministic.
+    With ``weight`` the result is instead the sum of ``weight`` over all rows
+    before this one (an exclusive prefix sum).  ``order`` must be column names
+    whose values together are unique, so that results are deterministic.
     """
     order = list(order)
     total = df.count()
@@ -53,18 +54,21 @@ def global_position(df: DataFrame, order: Sequence[str], name: str = "position",
             "_bucket",
             F.size(F.filter(F.array(*literals), lambda b: b <= key)) if literals else F.lit(0),
         )
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    bucketed = bucketed.withColumn("_w", w_col)
+    sizes = bucketed.groupBy("_bucket").agg(F.sum("_w").alias("_n"))
     # One row per bucket: a single-partition window over at most MAX_BUCKETS rows.
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_bucket", "_offset")
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    within = (Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        bucketed.withColumn("_rn", F.row_number().over(within))
+        bucketed.withColumn("_rn", F.sum("_w").over(within) - F.col("_w"))
         .join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("long"))
-        .drop("_bucket", "_rn", "_offset")
+        .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
+        .drop("_bucket", "_rn", "_offset", "_w")
     )
 
 
