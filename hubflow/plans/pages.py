@@ -26,4 +26,4 @@ def json_array_build_job(spark: SparkSession, folder: str, suffix: str = CALLBAC
 def append_address(df: DataFrame, array_col: str, value_col: str) -> DataFrame:
     """Append the address in ``value_col`` to the JSON array text unless the text already contains it."""
     text, appended = json_append_value(array_col, F.col(value_col))
-    return df.withColumn(array_col, text).withColumn("appended", appended)
+    return df.withColumns({array_col: text, "appended": appended})
