@@ -29,3 +29,14 @@ def load_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
 def values_source(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A typed relation from literal rows (small parameter tables only)."""
     return spark.createDataFrame(list(rows), schema)
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int = 64) -> DataFrame:
+    """Read table ``name`` as a file stream, oldest files first.
+
+    The pattern matches the dataset whether it is one Parquet file or a folder
+    of them; ``files_per_batch`` bounds the size of a micro-batch.
+    """
+    pattern = f"{table_path(folder, name)}{{,/*.parquet}}"
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("latestFirst", "false").parquet(pattern))
