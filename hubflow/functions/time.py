@@ -32,3 +32,10 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
 def as_instant(ts: Column | str) -> Column:
     """Read a timestamp without zone as the UTC instant it names."""
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _c(ts).cast("timestamp_ntz")).cast("timestamp")
+
+
+
+def wall_clock_as_utc(ts: Column | str) -> Column:
+    """The instant of a wall-clock timestamp (TIMESTAMP_NTZ) read as UTC."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _c(ts)))
