@@ -7,6 +7,8 @@ deduplicated datasets, quarantines, backlogs) under a folder of its own run.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -152,3 +154,120 @@ def label_join(spark: SparkSession, folder: str, out: str | None = None) -> Data
     (docs.join(joined.where(~F.col("labelled")).select("doc_id"), "doc_id")
      .write.mode("overwrite").parquet(f"{out}/unlabelled"))
     return joined
+
+
+# --------------------------------------------------------------------------- near dedup
+SHINGLE_TOKENS = 5
+BANDS = 20
+ROWS_PER_BAND = 5
+NEAR_THRESHOLD = 0.8
+
+
+def word_tokens(text: Column) -> Column:
+    """Lower-cased text split on runs of white space, empty tokens dropped."""
+    return F.filter(F.split(F.lower(text), WHITE_SPACE + "+"), lambda t: t != "")
+
+
+def shingle_set(tokens: Column, k: int = SHINGLE_TOKENS) -> Column:
+    """Distinct 64-bit hashes of the k-token shingles of a token array.
+
+    ``tokens`` should be a column reference (not an expression), so that the
+    per-position lambda reads it instead of recomputing it.  Fewer than k
+    tokens make one shingle of all of them; no tokens make none.
+    """
+    n = F.size(tokens)
+    grams = F.transform(F.sequence(F.lit(0), n - k), lambda i: F.xxhash64(F.slice(tokens, i + 1, k)))
+    return F.array_distinct(
+        F.when(tokens.isNull() | (n <= 0), F.array().cast("array<bigint>"))
+        .when(n < k, F.array(F.xxhash64(tokens)))
+        .otherwise(grams))
+
+
+def minhash(shingles: Column, hashes: int) -> Column:
+    """The MinHash signature of a set of 64-bit hashes.
+
+    Each of ``hashes`` functions is ``x * a + b`` over 64-bit words with fixed
+    odd multipliers; a vectorized UDF evaluates all of them on a whole set at
+    once per document.
+    """
+    rng = np.random.default_rng(20_240_601)
+    a = (rng.integers(1, 2**63 - 1, size=hashes, dtype=np.int64).astype(np.uint64) << np.uint64(1)) | np.uint64(1)
+    b = rng.integers(0, 2**63 - 1, size=hashes, dtype=np.int64).astype(np.uint64)
+
+    @F.pandas_udf("array<bigint>")
+    def signature(sets: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for values in sets:
+                x = np.asarray(values, dtype=np.int64).astype(np.uint64)
+                mins = np.full(hashes, np.iinfo(np.uint64).max, dtype=np.uint64)
+                for start in range(0, len(x), 4096):
+                    block = x[start:start + 4096]
+                    mins = np.minimum(mins, (a[:, None] * block[None, :] + b[:, None]).min(axis=1))
+                out.append(mins.astype(np.int64))
+        return pd.Series(out)
+
+    return signature(shingles)
+
+
+def jaccard(a: Column, b: Column) -> Column:
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
+def near_duplicate_pairs(docs: DataFrame, scratch: str, threshold: float = NEAR_THRESHOLD, bands: int = BANDS,
+                         rows: int = ROWS_PER_BAND) -> DataFrame:
+    """Pairs of documents whose shingle sets have Jaccard similarity at least ``threshold``.
+
+    Documents with identical shingle sets are collapsed to one representative
+    first (grouping on a digest, so the shuffle carries small keys), so LSH
+    works on distinct sets and a large copy group cannot make a hot bucket;
+    copies are paired at similarity 1 without banding.  Banding MinHash
+    signatures (``bands`` x ``rows``) proposes candidate pairs of
+    representatives: a pair at similarity 0.8 becomes a candidate with
+    probability above 99.9%.  Every candidate is verified on the full shingle
+    sets, so no reported pair is below ``threshold``.
+
+    The shingle sets and signatures are written under ``scratch`` once; the
+    later joins read them back instead of recomputing them, which also cuts
+    the lineage a lost executor would have to replay.
+    """
+    spark = docs.sparkSession
+    # Empty texts are dropped on the token count: a filter on the shingle set
+    # would be pushed below the repartition and re-tokenize per position.
+    spread = (docs.select("doc_id", word_tokens(F.col("text")).alias("_tokens"))
+              .where(F.size("_tokens") > 0).repartition("doc_id"))
+    (spread.select("doc_id", shingle_set(F.col("_tokens")).alias("s"))
+     .withColumn("_key", F.sha2(F.concat_ws(",", F.array_sort("s").cast("array<string>")), 256))
+     .write.mode("overwrite").parquet(f"{scratch}/sets"))
+    sets = spark.read.parquet(f"{scratch}/sets")
+    reps = sets.groupBy("_key").agg(F.min("doc_id").alias("rep"))
+    members = sets.select("doc_id", "_key").join(reps, "_key").select("doc_id", "rep")
+    rep_sets = sets.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("rep"), "s")
+    (rep_sets.select("rep", minhash(F.col("s"), bands * rows).alias("sig"))
+     .write.mode("overwrite").parquet(f"{scratch}/signatures"))
+    sig = spark.read.parquet(f"{scratch}/signatures")
+    buckets = sig.select("rep", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
+    candidates = (buckets.alias("x").join(buckets.alias("y"), ["band", "bucket"])
+                  .where(F.col("x.rep") < F.col("y.rep"))
+                  .select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb")).distinct())
+    sets_a = rep_sets.select(F.col("rep").alias("ra"), F.col("s").alias("sa"))
+    sets_b = rep_sets.select(F.col("rep").alias("rb"), F.col("s").alias("sb"))
+    verified = (candidates.join(sets_a, "ra").join(sets_b, "rb")
+                .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("similarity_est"))
+                .where(F.col("similarity_est") >= threshold))
+    same = reps.select(F.col("rep").alias("ra"), F.col("rep").alias("rb"), F.lit(1.0).alias("similarity_est"))
+    group_pairs = verified.unionByName(same)
+    ma = members.select(F.col("doc_id").alias("da"), F.col("rep").alias("ra"))
+    mb = members.select(F.col("doc_id").alias("db"), F.col("rep").alias("rb"))
+    pairs = group_pairs.join(ma, "ra").join(mb, "rb").where(
+        (F.col("ra") != F.col("rb")) | (F.col("da") < F.col("db")))
+    return pairs.select(F.least("da", "db").alias("doc_a"), F.greatest("da", "db").alias("doc_b"), "similarity_est")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Document pairs with strongly overlapping word shingles (MinHash LSH, verified)."""
+    out = out or work_dir(spark, "near_duplicate_documents")
+    return near_duplicate_pairs(table_scan(spark, folder, "documents"), out)
