@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from hubflow.operators.nearest import cosine_top_k, usable_vectors
 from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan
 
@@ -271,3 +272,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str, out: str | None =
     """Document pairs with strongly overlapping word shingles (MinHash LSH, verified)."""
     out = out or work_dir(spark, "near_duplicate_documents")
     return near_duplicate_pairs(table_scan(spark, folder, "documents"), out)
+
+
+# --------------------------------------------------------------------------- vectors
+NEIGHBOURS = 5
+
+
+def embedding_topk(spark: SparkSession, folder: str, k: int = NEIGHBOURS) -> DataFrame:
+    """For every usable embedding, its k most cosine-similar other embeddings."""
+    vectors = usable_vectors(table_scan(spark, folder, "embeddings"), "vec_id", "embedding")
+    return cosine_top_k(vectors, k)
