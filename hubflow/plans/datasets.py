@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -282,3 +282,102 @@ def embedding_topk(spark: SparkSession, folder: str, k: int = NEIGHBOURS) -> Dat
     """For every usable embedding, its k most cosine-similar other embeddings."""
     vectors = usable_vectors(table_scan(spark, folder, "embeddings"), "vec_id", "embedding")
     return cosine_top_k(vectors, k)
+
+
+# --------------------------------------------------------------------------- toxicity scorer
+HOLDOUT_MODULUS = 5
+HASHED_FEATURES = 1 << 18
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with a toxicity label, marked as training or holdout (doc_id mod 5 = 0)."""
+    return (docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+            .where(F.col("toxic").isNotNull())
+            .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("label"),
+                    (F.col("doc_id") % HOLDOUT_MODULUS == 0).alias("holdout")))
+
+
+def train_toxicity_model(training: DataFrame):
+    """Logistic regression over hashed word presence, L1-regularized, classes weighted to balance.
+
+    Presence rather than counts keeps long documents from drowning the few
+    words that matter, and the L1 penalty keeps only those words.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, RegexTokenizer
+
+    share = training.agg(F.avg("label")).first()[0] or 0.5
+    weighted = training.withColumn(
+        "weight", F.when(F.col("label") == 1, F.lit(0.5 / max(share, 1e-9))).otherwise(F.lit(0.5 / max(1 - share, 1e-9))))
+    pipeline = Pipeline(stages=[
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\W+", toLowercase=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           regParam=0.01, elasticNetParam=1.0, standardization=False, maxIter=200),
+    ])
+    return pipeline.fit(weighted)
+
+
+def toxicity_scores(model, docs: DataFrame) -> DataFrame:
+    """doc_id and score (probability of toxic); NULL text scores 0."""
+    from pyspark.ml.functions import vector_to_array
+
+    scored = model.transform(docs.where(F.col("text").isNotNull()).select("doc_id", "text"))
+    return (scored.select("doc_id", vector_to_array("probability")[1].alias("score"))
+            .unionByName(docs.where(F.col("text").isNull()).select("doc_id", F.lit(0.0).alias("score"))))
+
+
+def best_f1_threshold(scored: DataFrame, bins: int = 1000) -> float:
+    """The score cut with the highest F1 on ``scored`` (score, label), over ``bins`` even steps.
+
+    Scores are first counted per step, so the ranking runs over at most
+    ``bins`` + 1 rows whatever the data size.
+    """
+    binned = scored.groupBy(F.floor(F.col("score") * bins).alias("b")).agg(
+        F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
+    down = Window.orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = binned.agg(F.sum("pos").alias("all_pos"))
+    cum = (binned.crossJoin(F.broadcast(totals))
+           .select("b", F.sum("pos").over(down).alias("tp"), F.sum("n").over(down).alias("predicted"), "all_pos")
+           .select((F.col("b") / bins).alias("threshold"),
+                   (2 * F.col("tp") / (F.col("predicted") + F.col("all_pos"))).alias("f1")))
+    best = cum.orderBy(F.desc("f1"), F.desc("threshold")).first()
+    return float(best["threshold"]) if best is not None else 0.5
+
+
+def holdout_metrics(scored: DataFrame, threshold: float) -> DataFrame:
+    """ROC AUC, recall and precision of the holdout rows (score, label)."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
+                                        metricName="areaUnderROC").evaluate(scored)
+    hit = (F.col("score") >= threshold).cast("double")
+    return scored.agg(
+        F.lit(auc).alias("roc_auc"),
+        F.try_divide(F.sum(hit * F.col("label")), F.sum("label")).alias("recall"),
+        F.try_divide(F.sum(hit * F.col("label")), F.sum(hit)).alias("precision"),
+        F.lit(threshold).alias("threshold"),
+        F.count(F.lit(1)).alias("holdout_rows"))
+
+
+def toxicity_scorer(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Score every document for toxicity with a model trained on the labelled ones.
+
+    Labelled documents with doc_id mod 5 = 0 are held out of training; the
+    decision threshold maximizes F1 on the training rows.  The fitted model
+    is saved under ``out``/model for the moderation stage, and the holdout
+    ROC AUC, recall and precision under ``out``/holdout_metrics.
+    """
+    out = out or work_dir(spark, "toxicity_scorer")
+    docs = table_scan(spark, folder, "documents", ["doc_id", "text"])
+    rows = labelled_documents(docs, table_scan(spark, folder, "labels"))
+    training = rows.where(~F.col("holdout"))
+    model = train_toxicity_model(training)
+    model.write().overwrite().save(f"{out}/model")
+    scores = toxicity_scores(model, docs)
+    labelled_scores = scores.join(rows.select("doc_id", "label", "holdout"), "doc_id")
+    threshold = best_f1_threshold(labelled_scores.where(~F.col("holdout")))
+    holdout_metrics(labelled_scores.where(F.col("holdout")), threshold).write.mode("overwrite").parquet(
+        f"{out}/holdout_metrics")
+    return scores.select("doc_id", "score", (F.col("score") >= threshold).alias("toxic_pred"))
