@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from hubflow.functions.text import contains_terms, earliest_term
 from hubflow.functions.time import utc_day
+from hubflow.operators.numbering import global_position
+from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan, table_stream
 from hubflow.streaming.micro_batches import batch_folder, run_until_caught_up
 
@@ -282,3 +284,51 @@ def sessions(messages: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Dat
 def activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Each user's active periods of model requests."""
     return sessions(messages_once(spark, folder, ["user_id", "ts", "conv_id"]), gap_minutes)
+
+
+# --------------------------------------------------------------------------- shard export
+SHARD_BYTES = 64 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 32
+
+
+def assign_shards(rows: DataFrame, order: Sequence[str], size: Column, cap: int = SHARD_BYTES) -> DataFrame:
+    """Add ``shard``: contiguous runs of ``order``, numbered from 0, each at most ``cap`` bytes.
+
+    A row's start offset (the exclusive prefix sum of sizes, computed without a
+    single-partition window) places it in the cap-sized span it starts in.
+    Rows that end inside their span share a shard, so that shard holds at most
+    ``cap`` bytes; the one row per span that runs past the span's end gets a
+    shard of its own.  That makes at most two shards per span, and a shard
+    over ``cap`` only when it is a single row larger than ``cap``.
+    """
+    sized = rows.withColumn("_size", size.cast("long"))
+    placed = global_position(sized, order, name="_start", weight="_size")
+    span = F.floor(F.col("_start") / cap)
+    crosses = (F.col("_start") + F.col("_size") > (span + 1) * cap).cast("int")
+    keyed = placed.withColumn("_span", span).withColumn("_crosses", crosses)
+    numbered = global_position(keyed.select("_span", "_crosses").distinct(), ["_span", "_crosses"], name="_shard")
+    return (keyed.join(numbered, ["_span", "_crosses"])
+            .withColumn("shard", F.col("_shard").cast("int"))
+            .drop("_span", "_crosses", "_shard", "_start"))
+
+
+def shard_export(spark: SparkSession, folder: str, out: str | None = None, cap: int = SHARD_BYTES) -> DataFrame:
+    """Archived conversations published as ordered shards of at most ``cap`` bytes.
+
+    Rows are distinct messages in conversation, turn and record order; a
+    row's size counts the UTF-8 bytes of conv_id, role and content plus a
+    fixed overhead.  Each shard is written to its own folder under
+    ``out``/shards, and ``out``/manifest lists shard, rows and bytes.
+    """
+    out = out or work_dir(spark, "shard_export")
+    messages = messages_once(spark, folder, ["conv_id", "turn", "role", "content", "user_id", "model_name", "ts"])
+    size = (F.octet_length("conv_id") + F.coalesce(F.octet_length("role"), F.lit(0))
+            + F.coalesce(F.octet_length("content"), F.lit(0)) + F.lit(ROW_OVERHEAD_BYTES))
+    sharded = assign_shards(messages, ["conv_id", "turn", "record_id"], size, cap)
+    sharded.write.mode("overwrite").parquet(f"{out}/sharded")
+    sharded = spark.read.parquet(f"{out}/sharded")
+    (sharded.drop("_size").repartition("shard").sortWithinPartitions("conv_id", "turn", "record_id")
+     .write.mode("overwrite").partitionBy("shard").parquet(f"{out}/shards"))
+    (sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"), F.sum("_size").alias("bytes"))
+     .write.mode("overwrite").parquet(f"{out}/manifest"))
+    return sharded.select("record_id", "shard")
