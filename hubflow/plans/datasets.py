@@ -337,9 +337,9 @@ def best_f1_threshold(scored: DataFrame, bins: int = 1000) -> float:
     binned = scored.groupBy(F.floor(F.col("score") * bins).alias("b")).agg(
         F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))
     down = Window.orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = binned.agg(F.sum("pos").alias("all_pos"))
-    cum = (binned.crossJoin(F.broadcast(totals))
-           .select("b", F.sum("pos").over(down).alias("tp"), F.sum("n").over(down).alias("predicted"), "all_pos")
+    everything = Window.partitionBy()
+    cum = (binned.select("b", F.sum("pos").over(down).alias("tp"), F.sum("n").over(down).alias("predicted"),
+                         F.sum("pos").over(everything).alias("all_pos"))
            .select((F.col("b") / bins).alias("threshold"),
                    (2 * F.col("tp") / (F.col("predicted") + F.col("all_pos"))).alias("f1")))
     best = cum.orderBy(F.desc("f1"), F.desc("threshold")).first()
