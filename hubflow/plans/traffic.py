@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from hubflow.functions.text import contains_terms, earliest_term
 from hubflow.functions.time import utc_day
@@ -332,3 +333,62 @@ def shard_export(spark: SparkSession, folder: str, out: str | None = None, cap:
     (sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"), F.sum("_size").alias("bytes"))
      .write.mode("overwrite").parquet(f"{out}/manifest"))
     return sharded.select("record_id", "shard")
+
+
+# --------------------------------------------------------------------------- conversation archive
+ARCHIVE_FILE_RECORDS = 1000
+ARCHIVE_FLUSH_SECONDS = 300
+ARCHIVE_COLUMNS = ["record_id", "conv_id", "turn", "role", "content", "user_id", "model_name", "feature", "ts"]
+
+
+def archive_batch(batch: DataFrame, archive: str, batch_id: int, max_records: int = ARCHIVE_FILE_RECORDS) -> None:
+    """Append the messages of one micro-batch that the archive does not hold yet.
+
+    Copies of a message carry the same ``ts`` and so the same day, so only
+    the archive's partitions for the days in this batch are read for the
+    anti-join.  The batch is written to its own folder; a replay of the same
+    batch replaces that folder and ignores what an earlier attempt left there.
+    """
+    spark = batch.sparkSession
+    once = batch.select(*ARCHIVE_COLUMNS).dropDuplicates(["record_id"]).withColumn("day", utc_day("ts"))
+    try:
+        held = spark.read.parquet(archive).where(F.col("batch_id") < batch_id).select("record_id", "day")
+        once = once.join(held, ["record_id", "day"], "left_anti")
+    except AnalysisException:
+        pass
+    (once.write.mode("overwrite").option("maxRecordsPerFile", max_records)
+     .partitionBy("day").parquet(batch_folder(archive, batch_id)))
+
+
+def archive_conversations(spark: SparkSession, folder: str, out: str, until_caught_up: bool = True,
+                          flush_seconds: int = ARCHIVE_FLUSH_SECONDS, files_per_batch: int = 64):
+    """Archive model messages from a stream into day-partitioned files of at most 1000 records.
+
+    With ``until_caught_up`` the stream processes what the source holds and
+    stops (backfills, scheduled runs); otherwise it keeps running and flushes
+    at least every ``flush_seconds``, and the running query is returned.  The
+    checkpoint under ``out`` lets a stopped archive resume without loss or
+    repeats.
+    """
+    schema = table_scan(spark, folder, "model_requests").schema
+    stream = table_stream(spark, folder, "model_requests", schema, files_per_batch)
+    archive = f"{out}/archive"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        archive_batch(batch, archive, batch_id)
+
+    if until_caught_up:
+        run_until_caught_up(stream, f"{out}/_checkpoint", write)
+        return archive
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoint")
+            .trigger(processingTime=f"{flush_seconds} seconds").start())
+
+
+def archived_messages(spark: SparkSession, archive: str) -> DataFrame:
+    return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS, "day")
+
+
+def conversation_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every distinct message archived once, with its UTC day."""
+    out = out or work_dir(spark, "conversation_archive")
+    return archived_messages(spark, archive_conversations(spark, folder, out))
