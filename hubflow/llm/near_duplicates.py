@@ -48,7 +48,7 @@ KNOWN_WORDS = 1_000_000
 FACTORS = np.random.default_rng(2).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-FEATURES = "doc_id bigint, n_shingles bigint, digest binary, signature array<int>"
+FEATURES = "doc_id bigint, text_key bigint, n_shingles bigint, digest binary, signature array<int>"
 
 
 class WordHashes(dict):
@@ -90,12 +90,12 @@ def set_features(docs: DataFrame, size: int) -> DataFrame:
                 for coordinate, factor in enumerate(FACTORS):
                     signatures[:, coordinate] = (np.minimum.reduceat(joined * factor, begins) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), pa.array(sizes),
+                part.column("doc_id"), part.column("text_key"), pa.array(sizes),
                 pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                 list_column(pa.array(signatures.ravel()), np.where(sizes > 0, COORDINATES, 0)),
-            ], names=["doc_id", "n_shingles", "digest", "signature"])
+            ], names=["doc_id", "text_key", "n_shingles", "digest", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(measure, FEATURES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(measure, FEATURES)
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -212,7 +212,8 @@ def similar_forest(sets: list[np.ndarray], block: np.ndarray) -> np.ndarray:
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, component_id (the smallest id of its group) and digest of its set."""
+    """Per row of ``docs``: doc_id, text_key (a hash of its text), n_shingles, component (its group; null
+    without words) and component_id (the group's smallest id)."""
     features = _written(set_features(docs, size), "shingle-features")
     classes = _written(features.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
@@ -223,8 +224,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labelled.join(smallest, "component").select("digest", "component_id", "component")
     return features.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        "digest", "component")
+        "doc_id", "text_key", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "component")
+
+
+def one_per_group(docs: DataFrame, size: int = 5) -> DataFrame:
+    """The document with the smallest id of each group, with all its columns; repeated rows stay once."""
+    groups = near_duplicate_groups(docs, size)
+    first = groups.where("component is not null").groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("kept"))
+    kept = first.select("kept.doc_id", "kept.text_key").union(groups.where("component is null").select("doc_id", "text_key")).distinct()
+    row_id = lambda df: F.coalesce(df["doc_id"].cast("long"), F.lit(-1 << 63))
+    kept = kept.select(row_id(kept).alias("_row_id"), F.col("text_key").alias("_row_key"))
+    keyed = docs.withColumns({"_row_id": row_id(docs), "_row_key": F.xxhash64("text")})
+    return keyed.join(kept, ["_row_id", "_row_key"], "left_semi").dropDuplicates(["_row_id", "_row_key"]).drop("_row_id", "_row_key")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

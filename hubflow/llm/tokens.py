@@ -114,7 +114,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> DataFrame:
         name = f"ids-{shard:06d}-{uuid.uuid4().hex}.s8b"
         rows, at, end = [], 0, array("I", [END_ID]).tobytes()
         store.create_dir(folder, recursive=True)
-        with store.open_output_stream(f"{folder}/{name}") as out:
+        with store.open_output_stream(f"{folder}/{name}", compression=None) as out:
             for part in text_slices(batches, limit=3 * SEGMENT_IDS):
                 ids = [i + end for i in encoder.encode(part.column("text").to_pylist())]
                 data, n = pack_segment(part.column("doc_id"), ids)
