@@ -16,8 +16,16 @@ def _c(col: Column | str) -> Column:
 
 
 def is_json_object(col: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(_c(col))).startswith("OBJECT"), F.lit(False))
+    """True when the whole text is one JSON object.
+
+    The parser stops after the first value.  Inside an array and inside an object,
+    whatever follows that value makes the text invalid or adds an element.
+    """
+    text = _c(col)
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    one = F.size(F.try_variant_get(alone, "$", "array<variant>")) == 1
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT") & one & inside.isNotNull(), F.lit(False))
 
 
 def json_string(value: Column) -> Column:
@@ -33,7 +41,7 @@ def json_array_build(*values: Column) -> Column:
 def _append_text(array_text: Column, item_text: Column) -> Column:
     empty = F.coalesce(F.json_array_length(array_text) == 0, F.lit(False))
     return F.when(empty, F.concat(F.lit("["), item_text, F.lit("]"))).otherwise(
-        F.regexp_replace(array_text, r"\]\s*\z", F.concat(F.lit(", "), F.replace(item_text, F.lit("$"), F.lit("\\$")), F.lit("]"))))
+        F.concat(F.regexp_extract(array_text, r"(?s)\A(.*)\]\s*\z", 1), F.lit(", "), item_text, F.lit("]")))
 
 
 def json_append_value(array_text: Column | str, value: Column) -> tuple[Column, Column]:

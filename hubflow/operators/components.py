@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from hubflow.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
 
 def connected_components(members: DataFrame, node: str, key: str) -> DataFrame:
     """``(node, component)`` where component is the smallest node linked to it.
@@ -33,7 +31,7 @@ def connected_components(members: DataFrame, node: str, key: str) -> DataFrame:
     key_min = edges.groupBy("k").agg(F.min("n").alias("m"))
     labels = (edges.join(key_min, "k").groupBy("n").agg(F.min("m").alias("label"))
               .select("n", F.least("n", "label").alias("label"))).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         key_label = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         pulled = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("kl"))
         hooked = labels.join(pulled, "n", "left").select("n", F.least("label", F.coalesce("kl", "label")).alias("label"))
@@ -44,7 +42,4 @@ def connected_components(members: DataFrame, node: str, key: str) -> DataFrame:
         changes = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changes == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

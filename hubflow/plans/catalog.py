@@ -113,14 +113,15 @@ def mirror_sync_state(repos: DataFrame, winners: DataFrame, prefix: str = "MIR_"
     """The mirrored catalog after applying the winning changes."""
     cur = mirrored_catalog(repos, prefix).withColumn("_here", F.lit(True)).alias("c")
     w = winners.select("repo_path", "op", "version", "repo_type", "downloads", "description").alias("w")
-    joined = cur.join(w, "repo_path", "full_outer")
+    known = repos.select(F.col("path").alias("repo_path"), F.lit(True).alias("_known")).distinct()
+    joined = cur.join(w, "repo_path", "full_outer").join(known, "repo_path", "left")
     return joined.where(F.coalesce(F.col("w.op"), F.lit("upsert")) != "delete").select(
         "repo_path",
         F.coalesce(F.col("w.repo_type"), F.col("c.repo_type")).alias("repo_type"),
         F.coalesce(F.col("w.downloads"), F.col("c.downloads")).alias("downloads"),
         F.coalesce(F.col("w.description"), F.col("c.description")).alias("description"),
         F.col("w.version").alias("applied_version"),
-        F.col("c._here").isNull().alias("is_new"),
+        F.col("_known").isNull().alias("is_new"),
     )
 
 
@@ -139,7 +140,7 @@ def mirror_sync_apply(spark: SparkSession, folder: str, cursor=None, prefix: str
     reached = changes.agg(F.max("received_at").alias("m")).first()["m"]
     store = _store(spark, "mirror_sync_apply", store_root)
     store.commit({"mirror_catalog": mirror_sync_state(repos, winners, prefix)},
-                 meta={"cursor": None if reached is None else reached.isoformat()})
+                 meta={"cursor": reached.isoformat() if reached is not None else None if cursor is None else str(cursor)})
     return store.read("mirror_catalog")
 
 

@@ -111,8 +111,12 @@ def priced_usage(events: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def to_charge(product_sum) -> F.Column:
-    """``sum(quantity * price) / 60`` rounded half up to four places."""
-    return F.round(product_sum / F.lit(60), 4).cast(CHARGE)
+    """``sum(quantity * price) / 60`` rounded half up to four places.
+
+    The product is a whole number of 10**-7 units, so the quotient is rounded once, from exact numbers.
+    """
+    units = (product_sum * 10_000_000).cast("decimal(28,0)")
+    return (F.signum(units) * F.floor((F.abs(units) + 30_000) / F.lit(60_000)) / CHARGE_UNITS).cast(CHARGE)
 
 
 def billing(events: DataFrame, specs: DataFrame) -> DataFrame:

@@ -12,12 +12,7 @@ import pytest
 
 from hubflow.session import build_session
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from frames import data_root
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,14 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
 
 
 def _norm(v):

@@ -8,7 +8,7 @@ import pytest
 
 from hubflow.plans import metrics, traffic
 
-from conftest import data_root
+from frames import data_root
 from frames import duck_connect
 
 

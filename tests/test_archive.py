@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from hubflow.plans import traffic
 
-from conftest import data_root
+from frames import data_root
 
 SCHEMA = ("record_id long, conv_id string, turn int, role string, content string, user_id long, "
           "model_name string, feature string, ts timestamp")

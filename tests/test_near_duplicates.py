@@ -10,7 +10,7 @@ import pytest
 
 from hubflow.plans import datasets
 
-from conftest import data_root
+from frames import data_root
 from frames import duck_connect
 
 SPACE = re.compile("[\t\n\x0b\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")

@@ -10,7 +10,7 @@ from hubflow.operators.nearest import cosine_top_k, usable_vectors
 from hubflow.plans import reference_sql
 from hubflow.sources.tables import table_scan
 
-from conftest import data_root
+from frames import data_root
 from frames import assert_same_rows, duck_rows, spark_rows
 
 

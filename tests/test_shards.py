@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hubflow.plans import traffic
 
-from conftest import data_root
+from frames import data_root
 from frames import duck_connect
 
 
