@@ -9,8 +9,10 @@ coordinates posted, no pair with enough agreement is missed.
 
 A large group of near copies would make a row per pair.  So the sets under one
 posting are first held against its most central set, which joins them into
-candidate groups, and the groups are compared in full inside tasks of bounded
-size that return links forming a forest, not every pair.
+candidate groups.  The groups are compared in full inside tasks of bounded size
+that return links forming a forest, not every pair: first each block of a group
+together with the group's most central set, then only the sets that this left
+outside the group's largest part, with all others.
 
 Defined results: a text with fewer words than a shingle has one shingle, its
 whole word sequence; a null text or one without words has none and is linked
@@ -139,21 +141,22 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(members, "cid", "star")
 
 
-def confirmed_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, size: int) -> DataFrame:
-    """Links (a, b) between the sets of each group that are similar in full.
+def stars(links: DataFrame) -> DataFrame:
+    """Fewer links (a, b) with the same connected groups.
 
-    The links form a forest with the same connected groups as all similar pairs.
+    Each set keeps its link to the set that most others are linked to, and its
+    other partners are linked to that one instead, which many sets have in common.
     """
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
-    tasks = groups.count() // SETS_PER_TASK + 1
-    blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("long")
-    block = F.pmod(F.xxhash64("cid"), F.col("blocks"))
-    placed = (groups.join(sizes, "component").withColumn("blocks", blocks).withColumn("block", block)
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .withColumn("task", F.when(F.col("blocks") == 1, F.concat(F.lit("small "), F.pmod(F.xxhash64("component"), F.lit(tasks))))
-                          .otherwise(F.concat_ws(" ", "component", F.least("block", "other"), F.greatest("block", "other"))))
-              .select("cid", "component", "block", "task"))
-    wanted = groups.select("cid").join(classes.select("cid", F.col("doc_id").alias("rep_id"), "digest"), "cid")
+    linked = links.groupBy("b").agg(F.count("*").alias("n"))
+    best = _written(links.join(linked, "b").groupBy("a").agg(F.max(F.struct("n", "b")).alias("best"))
+                    .select("a", F.col("best.b").alias("star")), "signature-stars")
+    others = links.join(best, "a").where("b != star").select(F.col("star").alias("a"), "b").distinct()
+    return best.select("a", F.col("star").alias("b")).unionByName(others)
+
+
+def full_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The shingles of the sets whose ``cid`` is in ``wanted``, from the text of one document each."""
+    wanted = wanted.select("cid").distinct().join(classes.select("cid", F.col("doc_id").alias("rep_id"), "digest"), "cid")
     texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,38 +168,86 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, size
             yield pa.RecordBatch.from_arrays([part.column("cid").take(pa.array(rows)),
                                               pa.array([found[r].tobytes() for r in rows], pa.binary())], names=["cid", "shingles"])
 
-    full = (texts.join(wanted, texts["text_id"].eqNullSafe(wanted["rep_id"])).select("cid", "text", "digest")
+    return (texts.join(wanted, texts["text_id"].eqNullSafe(wanted["rep_id"])).select("cid", "text", "digest")
             .mapInArrow(sets, "cid bigint, shingles binary"))
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("component")
-        cid, block = table["cid"].to_numpy(), table["block"].to_numpy()
-        found = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        starts = np.nonzero(np.append(True, np.diff(table["component"].to_numpy()) != 0))[0]
-        links = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for begin, end in zip(starts, [*starts[1:], len(cid)]):
-            root = similar_forest(found[begin:end], block[begin:end])
-            joined = np.nonzero(root != np.arange(end - begin))[0]
-            links.append((cid[begin + joined], cid[begin + root[joined]]))
-        return pa.table({"a": np.concatenate([a for a, _ in links]), "b": np.concatenate([b for _, b in links])})
 
-    return full.join(placed, "cid").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
+def compare_sets(table: pa.Table) -> pa.Table:
+    """Links (a, b) that join the similar sets of each component in the table, beyond those of one ``part``."""
+    table = table.sort_by("component")
+    cid, block, part = (table[c].to_numpy() for c in ("cid", "block", "part"))
+    found = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+    starts = np.nonzero(np.append(True, np.diff(table["component"].to_numpy()) != 0))[0]
+    links = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for begin, end in zip(starts, [*starts[1:], len(cid)]):
+        _, first, own = np.unique(part[begin:end], return_index=True, return_inverse=True)
+        root = similar_forest(found[begin:end], block[begin:end], first[own])
+        joined = first[root[first] != first]
+        links.append((cid[begin + joined], cid[begin + root[joined]]))
+    return pa.table({"a": np.concatenate([a for a, _ in links]), "b": np.concatenate([b for _, b in links])})
 
 
-def similar_forest(sets: list[np.ndarray], block: np.ndarray) -> np.ndarray:
-    """For each set the first set it is connected with by similar pairs.
+def confirmed_links(docs: DataFrame, classes: DataFrame, links: DataFrame, size: int) -> DataFrame:
+    """Links (a, b) between sets that are similar in full, for the groups that ``links`` form.
+
+    They have the same connected groups as all similar pairs.
+    """
+    groups = _groups(links)
+    linked = links.groupBy(F.col("b").alias("cid")).agg(F.count("*").alias("n"))
+    central = F.max(F.struct(F.coalesce("n", F.lit(0)), "cid"))["cid"].alias("hub")
+    sizes = _written(groups.join(linked, "cid", "left").groupBy("component").agg(F.count("*").alias("members"), central), "group-sizes")
+    tasks = groups.count() // SETS_PER_TASK + 1
+    blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("long")
+    zero = F.lit(0).cast("long")
+    own = F.pmod(F.xxhash64("cid"), blocks)
+    placed = (groups.join(sizes, "component")
+              .withColumn("at", F.explode(F.when(F.col("cid") == F.col("hub"), F.sequence(zero, blocks - 1)).otherwise(F.array(own))))
+              .withColumn("task", F.when(blocks == 1, F.concat(F.lit("small "), F.pmod(F.xxhash64("component"), F.lit(tasks))))
+                          .otherwise(F.concat_ws(" ", "component", "at")))
+              .select("cid", "component", zero.alias("block"), F.col("cid").alias("part"), "task"))
+
+    def compared(placed: DataFrame) -> DataFrame:
+        return _written(full_sets(docs, classes, placed, size).join(placed, "cid").groupBy("task")
+                        .applyInArrow(compare_sets, "a bigint, b bigint"), "similar-sets")
+
+    near = compared(placed)
+    large = groups.join(sizes.where(F.col("members") > GROUP_BLOCK), "component").select("cid", "component")
+    if large.isEmpty():
+        return near
+    return near.unionByName(compared(_outside_largest_part(large, near)))
+
+
+def _outside_largest_part(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Tasks that hold the sets outside their group's largest linked part against all other sets of the group."""
+    part = _groups(links.join(groups.select(F.col("cid").alias("a")), "a", "left_semi")).withColumnRenamed("component", "part")
+    parts = _written(groups.join(part, "cid", "left").withColumn("part", F.coalesce("part", "cid")), "group-parts")
+    largest = (parts.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component")
+               .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("members")).where("members > main.n"))
+    inside = F.col("part") == F.col("main.part")
+    outer = F.ceil((F.col("members") - F.col("main.n")) / GROUP_BLOCK).cast("long")
+    inner = F.ceil(F.col("main.n") / GROUP_BLOCK).cast("long")
+    place = F.xxhash64("cid")
+    return (parts.join(largest, "component")
+            .withColumn("block", F.when(inside, outer + F.pmod(place, inner)).otherwise(F.pmod(place, outer)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(inside, outer - 1).otherwise(outer + inner - 1))))
+            .withColumn("task", F.concat_ws(" ", "component", F.least("block", "other"), F.greatest("block", "other")))
+            .select("cid", "component", "block", "part", "task"))
+
+
+def similar_forest(sets: list[np.ndarray], block: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """For each set the first set it is connected with by similar pairs, or by ``root`` from the start.
 
     With sets of two blocks only pairs across them are compared.
     """
     sizes = np.array([len(s) for s in sets])
-    root = np.arange(len(sets))
     crossed = block.min() != block.max()
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(root, sizes)[np.argsort(codes, kind="stable")]  # the sets holding each value, value by value
+    owner = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes, kind="stable")]  # the sets holding each value, value by value
     counts = np.bincount(codes, minlength=len(values))
     begins = np.cumsum(counts) - counts
     ends = np.cumsum(sizes)
-    for one in range(len(sets)):
+    # Similarity is mutual, so across two blocks the sets of one are enough.
+    for one in np.nonzero(block == block.min())[0]:
         own = codes[ends[one] - sizes[one]:ends[one]]
         many = counts[own]
         places = np.repeat(begins[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -207,7 +258,7 @@ def similar_forest(sets: list[np.ndarray], block: np.ndarray) -> np.ndarray:
         similar[one] = True
         reached = np.unique(root[similar])
         if len(reached) > 1:
-            root[np.isin(root, reached)] = reached[0]
+            root = np.where(np.isin(root, reached), reached[0], root)
     return root
 
 
@@ -218,8 +269,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     classes = _written(features.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
         .withColumn("cid", F.monotonically_increasing_id()), "shingle-sets")
-    groups = _groups(candidate_links(classes))
-    linked = _groups(_written(confirmed_links(docs, classes, groups, size), "similar-sets"))
+    links = _written(stars(_written(candidate_links(classes), "signature-pairs")), "set-links")
+    linked = _groups(confirmed_links(docs, classes, links, size))
     labelled = classes.join(linked, "cid", "left").select("digest", "doc_id", F.coalesce("component", "cid").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labelled.join(smallest, "component").select("digest", "component_id", "component")

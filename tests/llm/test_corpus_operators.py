@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hubflow.llm import simple8b
+from hubflow.llm import near_duplicates, simple8b
 from hubflow.llm.decontamination import benchmark_matches, drop_contaminated, words
 from hubflow.llm.mixing import copy_rules, mixed_documents
 from hubflow.llm.near_duplicates import near_duplicate_groups, one_per_group
@@ -77,7 +77,10 @@ def similar(a: set, b: set) -> bool:
     return bool(a and b) and 100 * len(a & b) >= 80 * len(a | b)
 
 
-def test_near_duplicates(documents, nothing):
+@pytest.mark.parametrize("block", [near_duplicates.GROUP_BLOCK, 3])
+def test_near_duplicates(documents, nothing, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "GROUP_BLOCK", block)
+
     def shingles(text):
         own = (text or "").encode().lower().split()
         return {tuple(own[i:i + 2]) for i in range(len(own) - 1)} if len(own) > 1 else {tuple(own)} if own else set()
