@@ -1,5 +1,5 @@
-"""Usage accounting: redelivered events counted once (as a stream with bounded
-state), charges per user and day at the offer's hourly price, quotas, running
+"""Usage accounting: redelivered events counted once (also as a
+stream), charges per user and day at the offer's hourly price, quotas, running
 prepaid balances, top spenders, late arrivals and notification digests.
 
 Money is exact: quantities are read as decimals of three places, prices are
@@ -14,13 +14,13 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType, TimestampType)
 
 from hubflow.functions.time import utc_day, wall_clock_as_utc
 from hubflow.operators.numbering import global_position
 from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan, table_stream
+from hubflow.streaming.micro_batches import batch_folder, run_until_caught_up
 
 USAGE_SCHEMA = StructType([
     StructField("event_id", LongType()), StructField("user_id", LongType()),
@@ -46,51 +46,27 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return events.groupBy("event_id").agg(F.min_by(row, "received_at").alias("_r")).select("_r.*")
 
 
-def _first_delivery_state(delay_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(["received_at"], kind="stable").head(1)
-        seen = pd.Timestamp(first["received_at"].iloc[0])
-        seen_ms = int(seen.tz_localize("UTC").timestamp() * 1000) if seen.tzinfo is None else int(seen.timestamp() * 1000)
-        state.update((seen_ms,))
-        state.setTimeoutTimestamp(max(seen_ms + delay_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[USAGE_COLUMNS]
+def store_deliveries(spark: SparkSession, folder: str, out: str, files_per_batch: int = 64) -> str:
+    """Read the usage table as a stream and store each batch's first deliveries under ``out``.
 
-    return step
+    A batch keeps nothing in memory for the next one, so events are not lost
+    however late or out of order their files come.  A restart goes on after the
+    last stored batch, and a repeated batch replaces its own folder.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        first_deliveries(batch).write.mode("overwrite").parquet(batch_folder(f"{out}/deliveries", batch_id))
+
+    run_until_caught_up(table_stream(spark, folder, "usage_events", USAGE_SCHEMA, files_per_batch), f"{out}/_checkpoint", store)
+    return f"{out}/deliveries"
 
 
-def dedup_stream(stream: DataFrame, delay: str = "1 day", delay_ms: int = 86_400_000) -> DataFrame:
-    """Drop redeliveries from a usage stream ordered by received_at.
+def usage_event_dedup(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = 64) -> DataFrame:
+    """Each usage event once, first delivery kept, read from the table as a stream.
 
-    State per event id holds one timestamp and is dropped once the watermark
-    (largest received_at minus ``delay``) passes the first delivery plus the
-    delay, so state is bounded by the events of one delay period.
+    Repeats within a batch are dropped as it is stored, those across batches here.
     """
-    return (stream.withWatermark("received_at", delay).groupBy("event_id")
-            .applyInPandasWithState(_first_delivery_state(delay_ms), USAGE_SCHEMA,
-                                    StructType([StructField("seen_ms", LongType())]),
-                                    "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def run_dedup_stream(spark: SparkSession, folder: str, out: str) -> str:
-    """Run the deduplicating stream over the usage table into Parquet under ``out``."""
-    query = (dedup_stream(table_stream(spark, folder, "usage_events", USAGE_SCHEMA))
-             .writeStream.format("parquet").option("path", f"{out}/events")
-             .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return f"{out}/events"
-
-
-def usage_event_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Each usage event once, first delivery kept, read from the table as a stream."""
-    out = out or work_dir(spark, "usage_event_dedup")
-    return spark.read.schema(USAGE_SCHEMA).parquet(run_dedup_stream(spark, folder, out)).select(*USAGE_COLUMNS)
+    stored = store_deliveries(spark, folder, out or work_dir(spark, "usage_event_dedup"), files_per_batch)
+    return first_deliveries(spark.read.schema(USAGE_SCHEMA).parquet(f"{stored}/*"))
 
 
 def usage_events_once(spark: SparkSession, folder: str) -> DataFrame:

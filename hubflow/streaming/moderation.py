@@ -1,13 +1,14 @@
 """Dictionary checks on model responses while they stream in.
 
-A response arrives as numbered chunks.  Per response, the state keeps the text
-delivered so far (in chunk order) and any chunks that arrived before their
-predecessors.  Every time the delivered text reaches another multiple of the
+A response arrives as numbered chunks.  Per response, the state keeps the end of
+the text delivered so far (in chunk order) and any chunks that arrived before
+their predecessors.  Every time the delivered text reaches another multiple of the
 buffer size, and once more when the last chunk is in, the text so far is
 checked for dictionary terms.  A check only scans the new text plus enough of
 the old to catch a term split across chunks, so a response costs time linear
-in its length.  A response whose chunks stop arriving is settled with what it
-has when its timeout fires.
+in its length.  When the chunks of a response stop arriving, its timeout reports
+what was found so far; chunks that still come later continue the same response,
+and ``latest_results`` keeps the report that saw the most of it.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hubflow.functions.text import lower_term
 
 CHUNK_SCHEMA = "record_id long, chunk_no int, text string, last boolean"
-RESULT_SCHEMA = "record_id long, flagged boolean, term string, detected_at_char int"
-STATE_SCHEMA = "buffer string, pending string, next_no int, last_no int, checked int, term string, at int"
+RESULT_SCHEMA = "record_id long, flagged boolean, term string, detected_at_char int, chunks int"
+STATE_SCHEMA = "tail string, length int, pending string, next_no int, last_no int, checked int, term string, at int"
 
 
 def lower_chars(text: str) -> str:
@@ -47,58 +49,60 @@ def _checker(terms: Sequence[str], buffer_chars: int, timeout_ms: int):
     words = sorted({lower_term(t) for t in terms})
     longest = max((len(t) for t in words), default=1)
 
-    def check(lowered: str, checked: int, point: int) -> str | None:
-        # Nothing ended at or before ``checked``, so a hit must end after it.
-        found = first_ending_term(lowered, max(0, checked - longest + 1), point, words)
-        return None if found is None else found[0]
-
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (record_id,) = key
+        # ``tail`` is the lower-cased end of the ``length`` characters delivered.
         if state.exists:
-            buffer, pending_json, next_no, last_no, checked, term, at = state.get
+            tail, length, pending_json, next_no, last_no, checked, term, at = state.get
             pending = {int(k): v for k, v in json.loads(pending_json).items()}
         else:
-            buffer, pending, next_no, last_no, checked, term, at = "", {}, 0, -1, 0, None, None
-
-        if state.hasTimedOut:
-            done = True
-        else:
-            for batch in batches:
-                for no, text, last in zip(batch["chunk_no"], batch["text"], batch["last"]):
-                    if int(no) >= next_no:
-                        pending[int(no)] = text or ""
-                    if last:
-                        last_no = int(no)
-            lowered = lower_chars(buffer)
-            while next_no in pending:
-                piece = pending.pop(next_no)
-                buffer += piece
-                lowered += lower_chars(piece)
-                next_no += 1
-                while term is None and checked + buffer_chars <= len(buffer):
-                    point = (checked // buffer_chars + 1) * buffer_chars
-                    term = check(lowered, checked, point)
-                    at = point if term is not None else None
-                    checked = point
-            done = 0 <= last_no < next_no
-
+            tail, length, pending, next_no, last_no, checked, term, at = "", 0, {}, 0, -1, 0, None, None
+
+        def check(point: int) -> str | None:
+            # Nothing ended at or before ``checked``, so a hit must end after it.
+            begin = length - len(tail)
+            found = first_ending_term(tail, max(0, checked - longest + 1 - begin), point - begin, words)
+            return None if found is None else found[0]
+
+        for batch in () if state.hasTimedOut else batches:
+            for no, text, last in zip(batch["chunk_no"], batch["text"], batch["last"]):
+                if int(no) >= next_no:
+                    pending[int(no)] = text or ""
+                if last:
+                    last_no = int(no)
+        while next_no in pending:
+            piece = lower_chars(pending.pop(next_no))
+            tail, length, next_no = tail + piece, length + len(piece), next_no + 1
+            while term is None and checked + buffer_chars <= length:
+                point = checked + buffer_chars
+                term = check(point)
+                at = point if term is not None else None
+                checked = point
+            tail = tail[max(0, checked - longest + 1 - (length - len(tail))):]
+
+        done = 0 <= last_no < next_no
         if done:
-            if term is None and checked < len(buffer):
-                term = check(lower_chars(buffer), checked, len(buffer))
-                at = len(buffer) if term is not None else None
             state.remove()
-            yield pd.DataFrame({"record_id": [record_id], "flagged": [term is not None],
-                                "term": [term], "detected_at_char": [at]})
         else:
-            state.update((buffer, json.dumps(pending), next_no, last_no, checked, term, at))
-            state.setTimeoutDuration(timeout_ms)
+            state.update((tail, length, json.dumps(pending), next_no, last_no, checked, term, at))
+            if not state.hasTimedOut:
+                state.setTimeoutDuration(timeout_ms)
+        if done or state.hasTimedOut:
+            if term is None and checked < length:
+                term = check(length)
+                at = length if term is not None else None
+            yield pd.DataFrame({"record_id": [record_id], "flagged": [term is not None],
+                                "term": [term], "detected_at_char": [at], "chunks": [next_no]})
 
     return run
 
 
 def moderate_chunk_stream(chunks: DataFrame, terms: Sequence[str], buffer_chars: int = 50,
                           timeout_ms: int = 10 * 60 * 1000) -> DataFrame:
-    """One result row per response: flagged, the first term to finish, and the check point that saw it.
+    """A result row per response: flagged, the first term to finish, and the check point that saw it.
+
+    A response that paused for longer than the timeout has a row for each pause
+    as well; ``latest_results`` reduces them to one.
 
     ``chunks`` (record_id, chunk_no, text, last) may be a stream or a batch;
     chunks of one response may come in any order and across micro-batches.
@@ -109,3 +113,9 @@ def moderate_chunk_stream(chunks: DataFrame, terms: Sequence[str], buffer_chars:
     return chunks.groupBy("record_id").applyInPandasWithState(
         _checker(list(terms), buffer_chars, timeout_ms), RESULT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def latest_results(results: DataFrame) -> DataFrame:
+    """One row per response: the one made after most of its chunks."""
+    found = F.max_by(F.struct("flagged", "term", "detected_at_char"), "chunks")
+    return results.groupBy("record_id").agg(found.alias("found")).select("record_id", "found.*")
