@@ -23,7 +23,7 @@ NEIGHBOUR_SCHEMA = "query_id long, vec_id long, cosine double"
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
-    """Vectors that take part: non-NULL, of the most common length (ties: longest), non-zero norm."""
+    """Vectors that take part: non-NULL, of the most common length (ties: longest), finite non-zero norm."""
     sized = df.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<double>").alias("v")).where(
         F.col("v").isNotNull())
     modal = (sized.groupBy(F.size("v").alias("_len")).count()
@@ -31,7 +31,8 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
     # The modal length is one row: joining it by broadcast has a proven size bound.
     return (sized.join(F.broadcast(modal), F.size("v") == F.col("_len"))
-            .select("id", "v", norm.alias("norm")).where(F.col("norm") > 0))
+            .select("id", "v", norm.alias("norm"))
+            .where((F.col("norm") > 0) & (F.col("norm") < float("inf"))))  # NaN counts as larger than infinity
 
 
 def _block_top_k(k: int):

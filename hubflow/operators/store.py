@@ -4,13 +4,13 @@ Parquet files cannot be updated in place, and overwriting a table that is being
 read fails.  Each commit therefore writes every changed table to a new version
 folder and then writes one small manifest that names the versions of all tables.
 A reader only trusts versions that a manifest names, so a commit that fails half
-way leaves the previous state visible.  Extra key/value pairs (a stream offset,
+way leaves the previous state visible and can be tried again.  Extra key/value pairs (a stream offset,
 a cursor, a fired flag, a ledger entry) travel in the same manifest and so are
 committed together with the data.
 
 Layout under ``root``::
 
-    data/<table>/v=<n>/part-*.parquet
+    data/<table>/v=<n>-<attempt>/part-*.parquet
     _manifest/v=<n>/part-*.json      one row per table: table, path, meta
 
 Version numbers only grow; a manifest is written with ``errorifexists`` so two
@@ -20,6 +20,7 @@ writers cannot publish the same version.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -86,10 +87,11 @@ class TableStore:
         previous = self.version()
         current = self.manifest(previous) if previous is not None else {"tables": {}, "meta": {}}
         version = 0 if previous is None else previous + 1
+        attempt = uuid.uuid4().hex
         paths = {name: list(p) for name, p in current["tables"].items()}
         for name, df, replace in [(n, d, True) for n, d in (tables or {}).items()] + \
                 [(n, d, False) for n, d in (appends or {}).items()]:
-            path = f"{self.root}/data/{name}/v={version}"
+            path = f"{self.root}/data/{name}/v={version}-{attempt}"
             writer = df.write.mode("errorifexists")
             for key, value in (options or {}).get(name, {}).items():
                 writer = writer.option(key, value)

@@ -328,7 +328,7 @@ def shard_export(spark: SparkSession, folder: str, out: str | None = None, cap:
     sharded = assign_shards(messages, ["conv_id", "turn", "record_id"], size, cap)
     sharded.write.mode("overwrite").parquet(f"{out}/sharded")
     sharded = spark.read.parquet(f"{out}/sharded")
-    (sharded.drop("_size").repartition("shard").sortWithinPartitions("conv_id", "turn", "record_id")
+    (sharded.drop("_size").repartition("shard").sortWithinPartitions("shard", "conv_id", "turn", "record_id")
      .write.mode("overwrite").partitionBy("shard").parquet(f"{out}/shards"))
     (sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"), F.sum("_size").alias("bytes"))
      .write.mode("overwrite").parquet(f"{out}/manifest"))
@@ -351,11 +351,15 @@ def archive_batch(batch: DataFrame, archive: str, batch_id: int, max_records: in
     """
     spark = batch.sparkSession
     once = batch.select(*ARCHIVE_COLUMNS).dropDuplicates(["record_id"]).withColumn("day", utc_day("ts"))
+    days = [r["day"] for r in once.select("day").where("day is not null").distinct().collect()]
     try:
-        held = spark.read.parquet(archive).where(F.col("batch_id") < batch_id).select("record_id", "day")
+        stored = spark.read.schema(once.select("record_id", "day").schema.add("batch_id", "long")).parquet(archive)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        held = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("record_id", "day")
         once = once.join(held, ["record_id", "day"], "left_anti")
-    except AnalysisException:
-        pass
     (once.write.mode("overwrite").option("maxRecordsPerFile", max_records)
      .partitionBy("day").parquet(batch_folder(archive, batch_id)))
 
