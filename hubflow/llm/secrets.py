@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubflow.llm.batches import text_slices
+from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan
 
 LABELLED = 3_000
@@ -35,7 +36,7 @@ LONGEST_LABEL = 128
 MERGE_ALPHA = 0.05
 FIT_QUANTILE = 0.02
 
-ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("(?<![0-9a-f])[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=-])")
@@ -164,8 +165,11 @@ def learn_formats(docs: DataFrame) -> list[tuple[Automaton, float]]:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    found = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(labelled, "kind bigint, value string").distinct()
-    chosen = found.withColumn("place", F.xxhash64("value"))
+    path = work_dir(docs.sparkSession, "credentials")
+    # Written once, so that the texts are searched once for all kinds.
+    (docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(labelled, "kind bigint, value string").distinct()
+     .write.parquet(path))
+    chosen = docs.sparkSession.read.parquet(path).withColumn("place", F.xxhash64("value"))
     # Those with the smallest hashes: bounded, and the same in every run.
     formats = []
     for kind in range(len(KINDS)):
