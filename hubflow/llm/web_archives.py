@@ -47,9 +47,12 @@ def with_originals(pages: DataFrame) -> DataFrame:
     """Pages with the SHA-1 of their payload and, for all but the last page with equal payload, that page's id."""
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha1("html"))
-    shared = (pages.groupBy("digest").agg(F.max("page_id").alias("last"), F.min("page_id").alias("first"))
-              .where("first < last").select("digest", "last"))
-    return pages.join(shared, "digest", "left").select(
+    path = work_dir(pages.sparkSession, "shared-payloads")
+    # Read back from a table, these rows join as they are: broadcast if they are few, else
+    # by a shuffle in which adaptive execution can split the pages of a frequent payload.
+    (pages.groupBy("digest").agg(F.max("page_id").alias("last"), F.min("page_id").alias("first"))
+     .where("first < last").select("digest", "last").write.parquet(path))
+    return pages.join(pages.sparkSession.read.parquet(path), "digest", "left").select(
         "page_id", "url", "html", "digest", F.when(F.col("page_id") < F.col("last"), F.col("last")).alias("original"))
 
 
