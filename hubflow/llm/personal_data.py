@@ -26,6 +26,7 @@ from hubflow.sources.tables import table_scan
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.4
 LEAST_SCORE = 0.8
+MATCHES_PER_LIST = 64
 
 
 def digits_of(match: Column) -> Column:
@@ -79,21 +80,37 @@ KINDS = [
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that it names several times."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, kind: Kind) -> Column:
     """The spans of one kind: an array of (kind, start, end, score) in order."""
     # Matches and the texts between them alternate, so their lengths give the positions.
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("match"))
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,match:string>>")
-    placed = F.aggregate(
-        F.filter(pairs, lambda p: p["match"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda acc, p: F.struct(
-            (acc["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("at"),
-            F.array_append(acc["found"], F.struct(
-                F.lit(kind.name).alias("kind"), (acc["at"] + F.length(p["gap"])).alias("start"),
-                (acc["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("end"), p["match"].alias("match"))).alias("found")),
-        lambda acc: acc["found"])
-    if kind.valid:
-        placed = F.filter(placed, lambda s: kind.valid(s["match"]))
+    pairs = F.filter(pairs, lambda p: p["match"].isNotNull())
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    after = lambda at, p: at + F.length(p["gap"]) + F.length(p["match"])
+
+    def step(acc: Column, pair: Column) -> Column:
+        span = F.struct(F.lit(kind.name).alias("kind"), (acc["at"] + F.length(pair["gap"])).alias("start"), after(acc["at"], pair).alias("end"))
+        found = F.array_append(acc["found"], span)
+        if kind.valid:
+            found = F.when(kind.valid(pair["match"]), found).otherwise(acc["found"])
+        return F.struct(after(acc["at"], pair).alias("at"), found.alias("found"))
+
+    def place(lists: Column) -> Column:
+        begins = F.aggregate(lists, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins")),
+                             lambda acc, part: F.struct(F.aggregate(part, acc["at"], after).alias("at"), F.array_append(acc["begins"], acc["at"]).alias("begins")),
+                             lambda acc: acc["begins"])
+        return F.flatten(F.zip_with(lists, begins, lambda part, at: F.aggregate(
+            part, F.struct(at.alias("at"), none.alias("found")), step, lambda acc: acc["found"])))
+
+    # Each step of an aggregation copies what it has gathered, so the matches of a long text are placed in short lists.
+    cut = lambda all_pairs: F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size(all_pairs) - 1, F.lit(0)) / MATCHES_PER_LIST).cast("int")),
+                                        lambda n: F.slice(all_pairs, n * MATCHES_PER_LIST + 1, MATCHES_PER_LIST))
+    placed = computed_once(computed_once(pairs, cut), place)
     before = lambda s: F.lower(F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS))))
     score = lambda s: F.lit(kind.score) + (F.when(before(s).rlike(kind.context), CONTEXT_SCORE).otherwise(0.0) if kind.context else F.lit(0.0))
     scored = F.transform(placed, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), score(s).alias("score")))

@@ -190,6 +190,13 @@ def test_personal_data(spark):
     assert not any(rows[i][kind] for i in (7, 8, 9) for kind in rows[i] if kind != "doc_id")
 
 
+def test_many_addresses_in_one_text(spark):
+    # Made up for the test: more addresses than one list of matches holds.
+    text = "".join(f"漢 a{n}@b.cd " for n in range(1000))
+    found = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s["start"], s["end"]) for s in found["email"]] == [m.span() for m in re.finditer(r"a[0-9]+@b\.cd", text)]
+
+
 def test_secrets(spark):
     # Made-up credentials.
     draw = random.Random(5)
