@@ -128,9 +128,17 @@ def candidate_links(classes: DataFrame) -> DataFrame:
             .where("n > 1").select("posting", F.col("hub.cid").alias("b")))
     held = posts.join(hubs, "posting").where("cid != b").select("posting", F.col("cid").alias("a"), "b")
     close = _written(_agreeing(held.select("a", "b").distinct(), classes), "signature-links")
-    # Sets unlike the central one may still be like others under the same posting.
-    apart = held.join(close, ["a", "b"], "left_anti").select("posting", "a")
-    rest = (apart.join(posts.select("posting", F.col("cid").alias("b")), "posting").where("a != b")
+    # Sets unlike the central one may still be like others under the same posting.  Only
+    # links between sets that are not yet in one group can change the groups.
+    group = _written(_groups(close), "signature-groups")
+
+    def grouped(df: DataFrame, name: str) -> DataFrame:
+        of = group.select(F.col("cid").alias(name), F.col("component").alias("known"))
+        return df.join(of, name, "left").withColumn(f"{name}_group", F.coalesce("known", name)).drop("known")
+
+    apart = grouped(grouped(held, "a"), "b").where("a_group != b_group").select("posting", "a", "a_group")
+    others = grouped(posts.select("posting", F.col("cid").alias("b")), "b")
+    rest = (apart.join(others, "posting").where("a_group != b_group")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return close.unionByName(_agreeing(rest, classes))
 
