@@ -239,3 +239,18 @@ def test_similar_vectors(spark):
     assert (counts <= links).all() and counts.sum() >= 0.95 * links.sum()
     assert all(got[i] == 0 for i, _ in odd) and audit_recall(df, found, 50) >= 0.9
     assert similar_vectors(df.limit(0)).count() == 0
+
+
+def test_similar_vectors_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr("hubflow.llm.similar_vectors.SHARD", 20)
+    draw = np.random.default_rng(9)
+    one, aside = draw.normal(size=(2, 500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    pairs = np.concatenate([one, 0.91 * one + np.sqrt(1 - 0.91 ** 2) * aside])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>")
+    found = similar_vectors(df).cache()
+    links = found.agg(F.sum("n_links"), F.max("n_links")).first()
+    assert links[0] >= 0.99 * len(pairs) and links[1] == 1
+    assert audit_recall(df, found) >= 0.95
