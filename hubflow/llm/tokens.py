@@ -47,9 +47,9 @@ KNOWN_WORDS = 1_000_000
 MANIFEST = "path string, shard bigint, part bigint, offset bigint, size bigint, n_docs bigint, n_ids bigint"
 DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
-# A space between two other white-space characters is the one place where a text
-# may not be cut before a space without changing its tokens.
-UNSAFE_SPACE = re.compile(r"\s \s")
+# White space before a word's own space is one piece, and so is white space at the end of
+# a text.  A text may not be cut before a space that lies inside such a piece.
+UNSAFE_SPACE = re.compile(r"\s \s|\s \Z")
 
 
 class WordEncoder:

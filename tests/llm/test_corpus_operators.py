@@ -9,6 +9,9 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hubflow.llm import near_duplicates, simple8b
 from hubflow.llm.decontamination import benchmark_matches, drop_contaminated, words
@@ -143,6 +146,15 @@ def test_token_files(spark, documents, nothing):
     assert read_tokens(write_tokens(nothing, tokenizer_path(), work_dir(spark, "test-ids"))).count() == 0
 
 
+def test_white_space_at_the_end_of_a_text(tmp_path):
+    tokenizer = Tokenizer(BPE({"a": 0, "Ġ": 1, "Ċ": 2, "ĠĠ": 3, "ĊĠ": 4}, [("Ġ", "Ġ"), ("Ċ", "Ġ")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "spaces.json"))
+    texts = ["a  ", "a\n ", "  ", "a ", "a  a", "a   a", "a\n a", " a"]
+    ids = [np.frombuffer(i, np.uint32).tolist() for i in WordEncoder(str(tmp_path / "spaces.json")).encode(texts)]
+    assert ids == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_web_archives_in_small_splits(spark):
     # Made-up pages; one payload imitates the start of an archive member.
     pages = [(i, f"http://x/{i} \n", f"<p>{i % 5}</p>" * (i % 9) * 50) for i in range(60)]
