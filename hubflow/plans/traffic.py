@@ -21,6 +21,7 @@ from hubflow.functions.time import utc_day
 from hubflow.operators.numbering import global_position
 from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan, table_stream
+from hubflow.streaming.event_days import DAY, EventDays
 from hubflow.streaming.micro_batches import batch_folder, run_until_caught_up
 
 # Feature routing settings: (feature, model, rank, id); feature '' is the default.
@@ -268,23 +269,51 @@ def moderation_stream(spark: SparkSession, folder: str, dictionary_path: str, ou
 
 
 # --------------------------------------------------------------------------- sessions
-def sessions(messages: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Active periods per user; a gap of more than ``gap_minutes`` starts a new one.
+def _starts(ts: str, idle_since: Column, gap_minutes: int) -> Column:
+    """``ts`` where more than ``gap_minutes`` have passed since ``idle_since``, else NULL."""
+    gap = F.unix_micros(ts) - F.unix_micros(idle_since)
+    return F.when(F.coalesce(gap > gap_minutes * 60 * 1_000_000, F.lit(True)), F.col(ts))
 
-    A session window closes ``gap`` after its last message with the end
-    excluded, so the gap is widened by one microsecond to keep a gap of
-    exactly ``gap_minutes`` inside the session.
+
+def session_pieces(messages: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The part of each active period within one UTC day, one row per conversation in it.
+
+    Pieces of one user's days are found apart from each other, so that no task
+    holds all messages of a busy user.
     """
-    gap = f"{gap_minutes * 60 * 1_000_000 + 1} microseconds"
-    return (messages.groupBy("user_id", F.session_window("ts", gap).alias("_s"))
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("messages"), F.count_distinct("conv_id").alias("conversations"))
-            .select("user_id", "session_start", "session_end", "messages", "conversations"))
+    by_day = Window.partitionBy("user_id", DAY).orderBy("ts")
+    begun = messages.withColumn("_new", _starts("ts", F.lag("ts").over(by_day), gap_minutes))
+    return (begun.withColumn("piece_start", F.last("_new", ignorenulls=True).over(by_day))
+            .groupBy("user_id", DAY, "piece_start", "conv_id")
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("messages")))
+
+
+def sessions(pieces: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Active periods per user, joined from their pieces; a gap of more than ``gap_minutes`` starts a new one.
+
+    A user has at most a few dozen pieces a day, whatever the number of messages.
+    """
+    spans = pieces.groupBy("user_id", "piece_start").agg(F.max("last_ts").alias("piece_end"))
+    by_user = Window.partitionBy("user_id").orderBy("piece_start")
+    begun = spans.withColumn("_new", _starts("piece_start", F.lag("piece_end").over(by_user), gap_minutes))
+    placed = begun.select("user_id", "piece_start", F.last("_new", ignorenulls=True).over(by_user).alias("session_start"))
+    return (pieces.join(placed, ["user_id", "piece_start"]).groupBy("user_id", "session_start")
+            .agg(F.max("last_ts").alias("session_end"), F.sum("messages").alias("messages"),
+                 F.count_distinct("conv_id").alias("conversations")))
+
+
+def activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES, out: str | None = None,
+                      files_per_batch: int = 64, lateness_s: int = 3600) -> DataFrame:
+    """Each user's active periods of model requests, from a stream of messages."""
+    columns = ["record_id", "user_id", "ts", "conv_id"]
+    schema = table_scan(spark, folder, "model_requests").schema
+    stream = table_stream(spark, folder, "model_requests", schema, files_per_batch).select(columns).where(F.col("ts").isNotNull())
 
+    def pieces(messages: DataFrame) -> DataFrame:
+        return session_pieces(messages.dropDuplicates(["record_id"]), gap_minutes)
 
-def activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Each user's active periods of model requests."""
-    return sessions(messages_once(spark, folder, ["user_id", "ts", "conv_id"]), gap_minutes)
+    days = EventDays(spark, out or work_dir(spark, "activity_sessions"), stream.schema, pieces, lateness_s)
+    return sessions(days.follow(stream).results(), gap_minutes)
 
 
 # --------------------------------------------------------------------------- shard export

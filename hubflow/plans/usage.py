@@ -20,7 +20,7 @@ from hubflow.functions.time import utc_day, wall_clock_as_utc
 from hubflow.operators.numbering import global_position
 from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan, table_stream
-from hubflow.streaming.micro_batches import batch_folder, run_until_caught_up
+from hubflow.streaming.event_days import DAY, EventDays
 
 USAGE_SCHEMA = StructType([
     StructField("event_id", LongType()), StructField("user_id", LongType()),
@@ -46,27 +46,19 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     return events.groupBy("event_id").agg(F.min_by(row, "received_at").alias("_r")).select("_r.*")
 
 
-def store_deliveries(spark: SparkSession, folder: str, out: str, files_per_batch: int = 64) -> str:
-    """Read the usage table as a stream and store each batch's first deliveries under ``out``.
-
-    A batch keeps nothing in memory for the next one, so events are not lost
-    however late or out of order their files come.  A restart goes on after the
-    last stored batch, and a repeated batch replaces its own folder.
-    """
-    def store(batch: DataFrame, batch_id: int) -> None:
-        first_deliveries(batch).write.mode("overwrite").parquet(batch_folder(f"{out}/deliveries", batch_id))
-
-    run_until_caught_up(table_stream(spark, folder, "usage_events", USAGE_SCHEMA, files_per_batch), f"{out}/_checkpoint", store)
-    return f"{out}/deliveries"
-
-
-def usage_event_dedup(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = 64) -> DataFrame:
+def usage_event_dedup(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = 64,
+                      delay_s: int = 86_400) -> DataFrame:
     """Each usage event once, first delivery kept, read from the table as a stream.
 
-    Repeats within a batch are dropped as it is stored, those across batches here.
+    All deliveries of an event carry its time, so only those of one event day are
+    compared.  A day is reduced once no delivery has come for ``delay_s``, and again
+    should one come later.
     """
-    stored = store_deliveries(spark, folder, out or work_dir(spark, "usage_event_dedup"), files_per_batch)
-    return first_deliveries(spark.read.schema(USAGE_SCHEMA).parquet(f"{stored}/*"))
+    def once(deliveries: DataFrame) -> DataFrame:
+        return first_deliveries(deliveries).withColumn(DAY, utc_day("ts"))
+
+    days = EventDays(spark, out or work_dir(spark, "usage_event_dedup"), USAGE_SCHEMA, once, delay_s)
+    return days.follow(table_stream(spark, folder, "usage_events", USAGE_SCHEMA, files_per_batch)).results()
 
 
 def usage_events_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +229,17 @@ def digests(messages: DataFrame, window_s: int = 600, max_bytes: int = 20_480) -
     return cut.withColumn("digest_no", F.col("digest_no").cast("int"))
 
 
-def notification_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten-minute digests per recipient of at most 20,480 bytes each."""
-    messages = table_scan(spark, folder, "events").dropDuplicates()
-    return digests(messages.withColumn("ts", wall_clock_as_utc("ts")))
+def notification_digest(spark: SparkSession, folder: str, out: str | None = None, files_per_batch: int = 64,
+                        lateness_s: int = 3600) -> DataFrame:
+    """Ten-minute digests per recipient of at most 20,480 bytes each, from a stream of messages.
+
+    A day's digests are cut when the stream is ``lateness_s`` past it; a message that
+    comes later still has its day cut anew.
+    """
+    schema = table_scan(spark, folder, "events").schema
+    stream = table_stream(spark, folder, "events", schema, files_per_batch).withColumn("ts", wall_clock_as_utc("ts"))
+
+    def cut(messages: DataFrame) -> DataFrame:
+        return digests(messages.dropDuplicates()).withColumn(DAY, utc_day("window_start"))
+
+    return EventDays(spark, out or work_dir(spark, "notification_digest"), stream.schema, cut, lateness_s).follow(stream).results()
