@@ -4,17 +4,17 @@ Parquet files cannot be updated in place, and overwriting a table that is being
 read fails.  Each commit therefore writes every changed table to a new version
 folder and then writes one small manifest that names the versions of all tables.
 A reader only trusts versions that a manifest names, so a commit that fails half
-way leaves the previous state visible and can be tried again.  Extra key/value pairs (a stream offset,
+way, at whatever step, leaves the previous state visible and can be tried again.  Extra key/value pairs (a stream offset,
 a cursor, a fired flag, a ledger entry) travel in the same manifest and so are
 committed together with the data.
 
 Layout under ``root``::
 
     data/<table>/v=<n>-<attempt>/part-*.parquet
-    _manifest/v=<n>/part-*.json      one row per table: table, path, meta
+    _manifest/v=<n>/attempt=<id>/part-*.json      one row per table: table, path, meta
 
-Version numbers only grow; a manifest is written with ``errorifexists`` so two
-writers cannot publish the same version.
+Version numbers only grow.  A store has one writer at a time: should two publish the same
+version, the first manifest counts and the other writer gets an error.
 """
 
 from __future__ import annotations
@@ -37,9 +37,12 @@ class TableStore:
     # -- reading -------------------------------------------------------------
     def _manifests(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA + ", v long").json(f"{self.root}/_manifest")
-        except AnalysisException:
+            manifests = self.spark.read.schema(MANIFEST_SCHEMA + ", v long, attempt string").json(f"{self.root}/_manifest")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
+        return manifests.select("*", F.col("_metadata.file_modification_time").alias("written"))
 
     def version(self) -> int | None:
         """The latest published version, or None before the first commit."""
@@ -50,11 +53,13 @@ class TableStore:
         return None if row is None or row["v"] is None else int(row["v"])
 
     def manifest(self, version: int | None = None) -> dict:
-        """``{"tables": {name: [paths]}, "meta": {...}}`` of a published version."""
+        """``{"tables": {name: [paths]}, "meta": {...}, "attempt": id}`` of a published version."""
         version = self.version() if version is None else version
         if version is None:
-            return {"tables": {}, "meta": {}}
+            return {"tables": {}, "meta": {}, "attempt": None}
         rows = self._manifests().where(F.col("v") == version).collect()
+        first = min(((r["written"], r["attempt"]) for r in rows), default=None)
+        rows = [r for r in rows if (r["written"], r["attempt"]) == first]
         tables: dict[str, list[str]] = {}
         for r in sorted(rows, key=lambda r: (r["table"], r["path"] or "")):
             if r["table"] != "_meta":
@@ -63,7 +68,7 @@ class TableStore:
         for r in rows:
             if r["meta"]:
                 meta.update(json.loads(r["meta"]))
-        return {"tables": tables, "meta": meta}
+        return {"tables": tables, "meta": meta, "attempt": first and first[1]}
 
     def meta(self) -> dict:
         return self.manifest()["meta"]
@@ -106,6 +111,8 @@ class TableStore:
             self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
-            .json(f"{self.root}/_manifest/v={version}")
+            .json(f"{self.root}/_manifest/v={version}/attempt={attempt}")
         )
+        if self.manifest(version)["attempt"] != attempt:
+            raise RuntimeError(f"another writer published version {version} of {self.root}")
         return version

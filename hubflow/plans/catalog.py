@@ -354,50 +354,6 @@ def mirror_batch_backlog(changes: DataFrame, ledger: DataFrame) -> DataFrame:
     return per_batch.join(done, "batch_name", "left_anti")
 
 
-def apply_pending_batches(store: TableStore, changes: DataFrame, prefix: str = "MIR_") -> list[str]:
-    """Apply each pending feed batch to the stored mirrored catalog, in day order.
-
-    The ledger entry of a batch is committed in the same manifest as the data it
-    produced, so a failure leaves neither.
-    """
-    meta = store.meta()
-    applied = set(meta.get("ledger", []))
-    spark = changes.sparkSession
-    ledger = spark.createDataFrame([(n,) for n in sorted(applied)], "name string")
-    pending = [r["batch_name"] for r in mirror_batch_backlog(changes, ledger).orderBy("batch_name").collect()]
-    for name in pending:
-        day = name[len("mirror-"):]
-        batch = changes.where(F.date_format(utc_day("received_at"), "yyyy-MM-dd") == day)
-        current = store.read("mirror_catalog")
-        state = current.select("repo_path", "repo_type", "downloads", "description", "applied_version", "is_new")
-        updated = merge_catalog(state, batch)
-        store.commit({"mirror_catalog": updated}, meta={"ledger": sorted(applied | {name})})
-        applied.add(name)
-    return pending
-
-
-def merge_catalog(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Fold a batch of changes into a mirrored catalog state.
-
-    The state keeps deleted paths as tombstones (``_op = 'delete'``) only in the
-    streaming form; here a lower or equal version never overwrites a higher one.
-    """
-    winners = winning_changes(changes)
-    cur = state.alias("c")
-    w = winners.select("repo_path", "op", "version", "repo_type", "downloads", "description").alias("w")
-    joined = cur.join(w, "repo_path", "full_outer")
-    newer = F.col("w.version").isNotNull() & (F.col("c.applied_version").isNull() | (F.col("w.version") > F.col("c.applied_version")))
-    out = joined.where(~(newer & (F.col("w.op") == "delete"))).select(
-        "repo_path",
-        F.when(newer, F.coalesce("w.repo_type", "c.repo_type")).otherwise(F.col("c.repo_type")).alias("repo_type"),
-        F.when(newer, F.coalesce("w.downloads", "c.downloads")).otherwise(F.col("c.downloads")).alias("downloads"),
-        F.when(newer, F.coalesce("w.description", "c.description")).otherwise(F.col("c.description")).alias("description"),
-        F.when(newer, F.col("w.version")).otherwise(F.col("c.applied_version")).alias("applied_version"),
-        F.coalesce(F.col("c.is_new"), F.lit(True)).alias("is_new"),
-    )
-    return out.where(F.col("repo_type").isNotNull() | F.col("applied_version").isNotNull())
-
-
 # --------------------------------------------------------------------------- account rows
 def copy_from_row(spark: SparkSession, folder: str, donor_name: str = "MIR_mirror", recipient_prefix: str = "MIRX",
                   columns: Sequence[str] = ("email", "nickname")) -> DataFrame:
