@@ -404,10 +404,25 @@ def upsert_repair(users: DataFrame, incoming: DataFrame, now, overwrite: Sequenc
     return updated.unionByName(inserted)
 
 
-def promote_on_first_insert(inserts: DataFrame, name: str = "root", role: str = "admin",
-                            order: str = "seq") -> DataFrame:
-    """Inserted rows after the one-shot rule: the first insert named ``name`` makes
-    every row then named ``name`` an admin; later inserts keep their values."""
-    fire = inserts.where(F.col("username") == name).agg(F.min(order).alias("f")).first()["f"]
-    hit = F.lit(False) if fire is None else (F.col("username") == name) & (F.col(order) <= F.lit(fire))
-    return inserts.withColumn("role_mask", F.when(hit, F.lit(role)).otherwise(F.col("role_mask")))
+def insert_accounts(store: TableStore, inserts: DataFrame, batch: int, name: str = "root", role: str = "admin",
+                    order: str = "seq") -> DataFrame:
+    """Insert a numbered batch of accounts and obey the rule for the first account called ``name``.
+
+    Once, on the first such insert, every account of that name gets ``role``.
+    That the rule has fired and the number of the batch are published with the
+    accounts, so a batch that comes again changes nothing.  Returns the inserted
+    accounts as the store now holds them.
+    """
+    done = store.meta()
+    if batch > done.get("accounts_batch", -1):
+        named = F.col("username") == name
+        first = None if done.get("first_account_promoted") else inserts.where(named).agg(F.min(order)).first()[0]
+        rows, meta = inserts.drop(order), {"accounts_batch": batch}
+        if first is None:
+            store.commit(appends={"hub_users": rows}, meta=meta)
+        else:
+            promoted = F.when(named, F.lit(role)).otherwise(F.col("role_mask"))
+            rows = inserts.withColumn("role_mask", F.when(F.col(order) <= first, promoted).otherwise(F.col("role_mask"))).drop(order)
+            users = store.read("hub_users").withColumn("role_mask", promoted)
+            store.commit({"hub_users": users.unionByName(rows, allowMissingColumns=True)}, meta={**meta, "first_account_promoted": True})
+    return store.read("hub_users").join(inserts.select("user_id"), "user_id", "left_semi")

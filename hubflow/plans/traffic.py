@@ -10,15 +10,16 @@ or day ships one bounded sketch per partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from hubflow.functions.text import contains_terms, earliest_term
+from hubflow.functions.text import earliest_term
 from hubflow.functions.time import utc_day
 from hubflow.operators.numbering import global_position
+from hubflow.operators.text_models import Model, found_terms, model_scores
 from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan, table_stream
 from hubflow.streaming.event_days import DAY, EventDays
@@ -91,7 +92,7 @@ def feature_model_resolve(spark: SparkSession, folder: str,
 # --------------------------------------------------------------------------- summaries
 def summarize_conversations(messages: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("user_id", "model_name", "feature"), F.struct("turn", "record_id"))
-    user_chars = F.when(F.col("role") == "user", F.coalesce(F.char_length("content"), F.lit(0)))
+    user_chars = F.when(F.col("role") == "user", F.coalesce("content_chars", F.lit(0)))
     return messages.groupBy("conv_id").agg(
         first.alias("_first"),
         F.count(F.lit(1)).alias("messages"),
@@ -107,7 +108,9 @@ def summarize_conversations(messages: DataFrame) -> DataFrame:
 
 def conversation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Owner, model, turns, time span, tokens, failures and user characters per conversation."""
-    return summarize_conversations(messages_once(spark, folder))
+    # Lengths are taken first, so that no message text is shuffled.
+    messages = table_scan(spark, folder, "model_requests").withColumn("content_chars", F.char_length("content")).drop("content")
+    return summarize_conversations(messages.dropDuplicates(["record_id"]))
 
 
 def daily_model_usage(messages: DataFrame) -> DataFrame:
@@ -162,14 +165,18 @@ def request_latency_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- traces
 def latest_user_messages(messages: DataFrame, n: int = 1) -> DataFrame:
+    """The latest ``n`` user messages per conversation; only their texts are shuffled."""
     w = Window.partitionBy("conv_id").orderBy(F.col("turn").desc(), F.col("ts").desc(), F.col("record_id").desc())
-    return (messages.where(F.col("role") == "user").withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= n).select("conv_id", "rank", "record_id", "turn", "content"))
+    asked = messages.where(F.col("role") == "user")
+    latest = (asked.select("conv_id", "turn", "ts", "record_id").dropDuplicates(["record_id"])
+              .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n))
+    texts = asked.select("record_id", "content").join(latest.select("record_id"), "record_id", "left_semi").dropDuplicates(["record_id"])
+    return latest.join(texts, "record_id").select("conv_id", "rank", "record_id", "turn", "content")
 
 
 def last_user_messages(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
     """The latest ``n`` user messages of each conversation."""
-    return latest_user_messages(messages_once(spark, folder), n)
+    return latest_user_messages(table_scan(spark, folder, "model_requests"), n)
 
 
 def traces(messages: DataFrame, mode: str = "metadata_only", max_len: int = TRACE_PREVIEW_CHARS) -> DataFrame:
@@ -185,19 +192,23 @@ def traces(messages: DataFrame, mode: str = "metadata_only", max_len: int = TRAC
 def trace_capture(spark: SparkSession, folder: str, mode: str = "metadata_only",
                   max_len: int = TRACE_PREVIEW_CHARS) -> DataFrame:
     """Traces of model traffic; message text only in mode 'full'."""
-    return traces(messages_once(spark, folder), mode, max_len)
+    return traces(table_scan(spark, folder, "model_requests"), mode, max_len).dropDuplicates(["record_id"])
 
 
 # --------------------------------------------------------------------------- dictionaries
 def scan_terms(messages: DataFrame, terms: Sequence[str] = tuple(SCAN_TERMS)) -> DataFrame:
-    hits = contains_terms("content", terms)
-    return (messages.select("record_id", "role", hits.alias("hits"))
-            .where(F.size("hits") > 0).withColumn("hit_count", F.size("hits")))
+    """The messages that contain terms of a dictionary of any size, each once.
+
+    Copies of a message hold the same terms, so they are dropped after the search,
+    and no message text is shuffled.
+    """
+    return (messages.select("record_id", "role", found_terms("content", terms).alias("hits")).where(F.size("hits") > 0)
+            .dropDuplicates(["record_id"]).withColumn("hit_count", F.size("hits")))
 
 
 def keyword_scan(spark: SparkSession, folder: str, terms: Sequence[str] = tuple(SCAN_TERMS)) -> DataFrame:
     """Dictionary terms each message contains, case-insensitively."""
-    return scan_terms(messages_once(spark, folder, ["role", "content"]), terms)
+    return scan_terms(table_scan(spark, folder, "model_requests"), terms)
 
 
 def chunk_texts(messages: DataFrame, max_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -245,7 +256,7 @@ def read_terms(spark: SparkSession, path: str) -> list[str]:
 
 def moderation_chain(spark: SparkSession, folder: str, custom_terms: Sequence[str] = tuple(CUSTOM_TERMS)) -> DataFrame:
     """Verdict, stage and term per user or assistant message."""
-    return moderate(messages_once(spark, folder, ["role", "content"]), list(custom_terms))
+    return moderate(table_scan(spark, folder, "model_requests"), list(custom_terms)).dropDuplicates(["record_id"])
 
 
 def moderation_stream(spark: SparkSession, folder: str, dictionary_path: str, out: str,
@@ -261,13 +272,34 @@ def moderation_stream(spark: SparkSession, folder: str, dictionary_path: str, ou
 
     def write(batch: DataFrame, batch_id: int) -> None:
         terms = read_terms(batch.sparkSession, dictionary_path)
-        once = batch.select("record_id", "role", "content").dropDuplicates(["record_id"])
-        moderate(once, terms).write.mode("overwrite").parquet(batch_folder(verdicts, batch_id))
+        moderate(batch, terms).dropDuplicates(["record_id"]).write.mode("overwrite").parquet(batch_folder(verdicts, batch_id))
 
     run_until_caught_up(stream, f"{out}/_checkpoint", write)
     return verdicts
 
 
+def share_of_capitals() -> Model:
+    """A small stand-in for a guard model: the share of upper-case letters among a text's letters."""
+    def score(texts: list[str]) -> list[float]:
+        return [sum(map(str.isupper, text)) / max(1, sum(map(str.isalpha, text))) for text in texts]
+
+    return score
+
+
+def batch_score(spark: SparkSession, folder: str, build_model: Callable[[], Model] = share_of_capitals,
+                max_chars: int = CHUNK_CHARS) -> DataFrame:
+    """The highest score that a guard model gives any part of each message.
+
+    Guard models read texts of bounded length, so long messages are scored in parts of
+    ``max_chars`` characters.  A message without text has no parts and no score.
+    """
+    messages = table_scan(spark, folder, "model_requests")
+    parts = chunk_texts(messages, max_chars).select("record_id", "chunk_no", model_scores("chunk_text", build_model).alias("score"))
+    scored = parts.groupBy("record_id").agg((F.max("chunk_no") + 1).alias("parts"), F.max("score").alias("score"))
+    return (messages.select("record_id", "role").dropDuplicates(["record_id"]).join(scored, "record_id", "left")
+            .select("record_id", "role", F.coalesce("parts", F.lit(0)).alias("parts"), "score"))
+
+
 # --------------------------------------------------------------------------- sessions
 def _starts(ts: str, idle_since: Column, gap_minutes: int) -> Column:
     """``ts`` where more than ``gap_minutes`` have passed since ``idle_since``, else NULL."""
