@@ -1,23 +1,32 @@
-"""Exact k nearest neighbours by cosine similarity, in blocks.
-
-Exact top-k needs the similarity of every pair of vectors, but the pairs never
-become rows.  Vectors are hashed into blocks of bounded size; every pair of
-blocks meets in one cogroup task, where a matrix product scores the block pair
-and only the best k candidates per query leave the task.  The partial lists
-(k per query per block) are then merged per query.  Work per task is bounded
-by the block size, and the shuffle carries each vector once per block count.
+"""Exact k nearest neighbours by cosine similarity, cluster by cluster.
+
+Vectors are gathered around centres, and each cluster knows the widest angle between its
+centre and a member.  A vector first looks for neighbours in its own cluster.  The k-th
+best of them sets the angle within which a better one must lie, and by the triangle
+inequality a cluster whose members are all further away is skipped.  The result is that
+of comparing all pairs, which only vectors without any clusters make necessary.
+
+Clusters are cut into blocks of bounded size.  Two blocks meet in one cogroup task, where
+a matrix product scores them and only the best k candidates per query leave the task.
+Centres come from a bounded sample; they decide the cost, never the result.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hubflow.session import work_dir
+
 BLOCK_ROWS = 2048
+MAX_CLUSTERS = 2048
+SAMPLE = 20_000
+ROUNDING = 1e-6
 
 NEIGHBOUR_SCHEMA = "query_id long, vec_id long, cosine double"
 
@@ -62,22 +71,95 @@ def _block_top_k(k: int):
     return top
 
 
+def _sample_centres(vectors: DataFrame, rows: int, clusters: int) -> np.ndarray:
+    """Centres of unit length, by a few rounds of k-means over at most about ``SAMPLE`` vectors."""
+    one_in = max(1, rows // SAMPLE)
+    sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).orderBy("id").select("v", "norm").toPandas()
+    units = np.stack(sample["v"].to_numpy()) / sample["norm"].to_numpy()[:, None] if len(sample) else np.zeros((0, 1))
+    centres = units[np.linspace(0, len(units) - 1, min(clusters, len(units))).astype(int)]
+    for _ in range(6 if len(centres) > 1 else 0):
+        nearest = np.argmax(units @ centres.T, axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, units)
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(norms > 0, sums / np.where(norms > 0, norms, 1), centres)
+    return centres
+
+
+def _angles(part: pd.DataFrame, centres: np.ndarray) -> np.ndarray:
+    units = np.stack(part["v"].to_numpy()) / part["norm"].to_numpy()[:, None]
+    return np.arccos(np.clip(units @ centres.T, -1, 1))
+
+
+def _gather(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each vector with its nearest centre and the angle between them."""
+    def place(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            if len(part):
+                angles = _angles(part, centres)
+                yield part.assign(cluster=angles.argmin(1).astype("int32"), angle=angles.min(1))
+
+    return vectors.select("id", "v", "norm").mapInPandas(place, "id long, v array<double>, norm double, cluster int, angle double")
+
+
+def clusters_in_reach(queries: DataFrame, centres: np.ndarray, widths: np.ndarray) -> DataFrame:
+    """``queries`` with ``reach``: the other clusters that may hold a vector within the angle ``within``."""
+    def look(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            if len(part):
+                near = _angles(part, centres) - widths <= part["within"].to_numpy()[:, None] + ROUNDING
+                near[np.arange(len(part)), part["cluster"]] = False
+                yield part.assign(reach=[np.flatnonzero(row).astype("int32") for row in near])
+
+    schema = "id long, v array<double>, norm double, cluster int, block int, within double, reach array<int>"
+    return queries.select("id", "v", "norm", "cluster", "block", "within").mapInPandas(look, schema)
+
+
+def _meet(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` candidates for each query among the blocks of the same keys."""
+    keys = ["cluster", "block", "other", "part"]
+    # Both sides come from one table; naming the keys anew tells their columns apart.
+    given = candidates.select(*[F.col(key).alias(key) for key in keys], F.col("id").alias("cid"), F.col("v").alias("cv"), F.col("norm").alias("cnorm"))
+    return (queries.select(*keys, "id", "v", "norm").groupBy(*keys).cogroup(given.groupBy(*keys))
+            .applyInPandas(_block_top_k(k), NEIGHBOUR_SCHEMA))
+
+
 def cosine_top_k(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """query_id, rank, vec_id, cosine: the k most similar other vectors of every vector.
 
     ``vectors`` has columns id, v (array<double>) and norm (> 0).  Ranks order
     by similarity descending, then vec_id ascending.
     """
-    blocks = max(1, math.ceil(vectors.count() / block_rows))
-    # Both keys must have the same type on both sides, or the cogroup's
-    # partitioning would not line the groups up.
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = vectors.select(block.alias("qb"), every.alias("cb"), "id", "v", "norm")
-    candidates = vectors.select(every.alias("qb"), block.alias("cb"), F.col("id").alias("cid"),
-                                F.col("v").alias("cv"), F.col("norm").alias("cnorm"))
-    partial = (queries.groupBy("qb", "cb").cogroup(candidates.groupBy("qb", "cb"))
-               .applyInPandas(_block_top_k(k), NEIGHBOUR_SCHEMA))
+    spark, folder = vectors.sparkSession, work_dir(vectors.sparkSession, "neighbours")
+    rows = vectors.count()
+    centres = _sample_centres(vectors, rows, min(MAX_CLUSTERS, max(1, rows // block_rows)))
+    _gather(vectors, centres).write.parquet(f"{folder}/clusters")
+    gathered = spark.read.parquet(f"{folder}/clusters")
+    # One row per cluster.
+    sizes = {r["cluster"]: r for r in gathered.groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"), F.max("angle").alias("width")).collect()}
+    blocks = [math.ceil(sizes[c]["rows"] / block_rows) if c in sizes else 0 for c in range(len(centres))]
+    widths = np.array([sizes[c]["width"] if c in sizes else -np.inf for c in range(len(centres))])
+
+    block_count = F.array(*map(F.lit, blocks or [1]))
+    placed = gathered.withColumn("block", F.pmod(F.xxhash64("id"), F.get(block_count, F.col("cluster"))).cast("int"))
+    parts = lambda cluster: F.explode(F.sequence(F.lit(0), F.get(block_count, cluster) - 1))
+
+    own = placed.withColumn("other", F.col("cluster"))
+    at_home = _meet(own.withColumn("part", parts(F.col("cluster"))),
+                    own.withColumnRenamed("block", "part").withColumn("block", parts(F.col("cluster"))), k)
     order = Window.partitionBy("query_id").orderBy(F.desc("cosine"), F.asc("vec_id"))
-    return (partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    at_home.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).write.parquet(f"{folder}/own")
+    first = spark.read.parquet(f"{folder}/own")
+    if len(centres) <= 1:
+        return first.select("query_id", F.col("rank").cast("int"), "vec_id", "cosine")
+
+    kth = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.acos(F.least("cosine", F.lit(1.0))).alias("within"))
+    asking = clusters_in_reach(placed.join(kth, "id", "left").fillna(math.pi, "within"), centres, widths)
+    asking.where(F.size("reach") > 0).write.parquet(f"{folder}/asking")
+    queries = spark.read.parquet(f"{folder}/asking").withColumn("other", F.explode("reach"))
+    wanted = queries.select("cluster", "block", "other").distinct()
+    candidates = (spark.read.parquet(f"{folder}/clusters").withColumnRenamed("cluster", "other")
+                  .withColumn("part", F.pmod(F.xxhash64("id"), F.get(block_count, F.col("other"))).cast("int")).join(wanted, "other"))
+    away = _meet(queries.withColumn("part", parts(F.col("other"))), candidates, k)
+    return (first.drop("rank").unionByName(away).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int"), "vec_id", "cosine"))

@@ -7,11 +7,13 @@ deduplicated datasets, quarantines, backlogs) under a folder of its own run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType, VariantType
 
 from hubflow.operators.nearest import cosine_top_k, usable_vectors
 from hubflow.session import work_dir
@@ -60,24 +62,74 @@ def source_collect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- profile
+def _in_order(column: Column, kind: DataType) -> Column | None:
+    """What to compare for the smallest and largest value, or None where values have no order."""
+    if isinstance(kind, BinaryType):
+        return F.hex(column)
+    return None if "map<" in kind.simpleString() or isinstance(kind, VariantType) else column
+
+
+def _identity(column: Column, kind: DataType) -> Column:
+    """A short value that is equal for equal values: long and nested ones become digests."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.unhex(F.sha2(column.cast("binary"), 256))
+    if isinstance(kind, MapType):
+        column = F.array_sort(F.map_entries(column))
+    if isinstance(kind, (ArrayType, MapType, StructType, VariantType)):
+        return F.when(column.isNotNull(), F.unhex(F.sha2(F.to_json(F.struct(column.alias("v"))), 256)))
+    return column
+
+
+def _column_rows(df: DataFrame, measures: dict[str, Callable[[Column, DataType], Column]]) -> DataFrame:
+    """One row per column of ``df`` with its measures, all taken in one pass."""
+    fields = list(enumerate(df.schema.fields))
+    column = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    stats = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        measure(column(field.name), field.dataType).alias(f"{name}_{i}") for i, field in fields for name, measure in measures.items()])
+    return stats.select(F.inline(F.array(*[
+        F.struct(F.lit(field.name).alias("column_name"), F.col("rows"), *[F.col(f"{name}_{i}").alias(name) for name in measures])
+        for i, field in fields])))
+
+
+def _extreme(pick: Callable[[Column], Column]) -> Callable[[Column, DataType], Column]:
+    def measure(column: Column, kind: DataType) -> Column:
+        ordered = _in_order(column, kind)
+        return F.lit(None).cast("string") if ordered is None else pick(ordered).cast("string")
+
+    return measure
+
+
+RANGE = {"min_value": _extreme(F.min), "max_value": _extreme(F.max)}
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Rows, NULLs, distinct values, minimum and maximum of every column in one pass."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    names = []
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
-        if not isinstance(field.dataType, (NumericType, StringType)):
-            continue
-        names.append(field.name)
-        aggs += [F.count_if(c.isNull()).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}"),
-                 F.min(c).cast("string").alias(f"_lo{i}"), F.max(c).cast("string").alias(f"_hi{i}")]
-    stats = df.agg(*aggs)
-    index = {f.name: i for i, f in enumerate(df.schema.fields)}
-    rows = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col("_rows").alias("rows"),
-                              F.col(f"_n{index[n]}").alias("nulls"), F.col(f"_d{index[n]}").alias("distinct_values"),
-                              F.col(f"_lo{index[n]}").alias("min_value"), F.col(f"_hi{index[n]}").alias("max_value"))
-                     for n in names])
-    return stats.select(F.inline(rows))
+    """Rows, NULLs, distinct values, minimum and maximum of every column, whatever its type.
+
+    Distinct texts and nested values are counted by digest, so whole values are not
+    shuffled.  Maps and variants have no order, hence no minimum or maximum.
+    """
+    return _column_rows(df, {
+        "nulls": lambda column, kind: F.count_if(column.isNull()),
+        "distinct_values": lambda column, kind: F.count_distinct(_identity(column, kind)), **RANGE})
+
+
+def sketch_columns(df: DataFrame, distinct_error: float = 0.02, rank_error: float = 0.001) -> DataFrame:
+    """A profile for tables too large to count exactly: every column in one pass, with no shuffle of values.
+
+    ``distinct_values`` has a relative standard deviation of ``distinct_error``; the
+    quartiles (of numbers, and of the lengths of texts) are off by at most ``rank_error``
+    of all rows.  The sketches of all parts of the table are merged.
+    """
+    def quartiles(column: Column, kind: DataType) -> Column:
+        if not isinstance(kind, (NumericType, StringType)):
+            return F.lit(None).cast("array<double>")
+        number = F.char_length(column) if isinstance(kind, StringType) else column
+        return F.percentile_approx(number.cast("double"), [0.25, 0.5, 0.75], round(1 / rank_error))
+
+    return _column_rows(df, {
+        "nulls": lambda column, kind: F.count_if(column.isNull()),
+        "distinct_values": lambda column, kind: F.approx_count_distinct(_identity(column, kind), distinct_error), **RANGE,
+        "quartiles": quartiles})
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +137,11 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile_columns(table_scan(spark, folder, "documents"))
 
 
+def dataset_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents table's profile from mergeable sketches, with quartiles."""
+    return sketch_columns(table_scan(spark, folder, "documents"))
+
+
 # --------------------------------------------------------------------------- cleaning
 def clean_pages(pages: DataFrame, min_chars: int = MIN_CLEAN_CHARS, max_chars: int = MAX_CLEAN_CHARS) -> DataFrame:
     """Markup stripped, white space collapsed, e-mail addresses masked, length checked."""

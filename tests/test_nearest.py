@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
+from hubflow.operators import nearest
 from hubflow.operators.nearest import cosine_top_k, usable_vectors
 from hubflow.plans import reference_sql
 from hubflow.sources.tables import table_scan
@@ -34,3 +36,26 @@ def test_built_vectors(spark):
     assert got[(3, 1)] == (8, round(2 ** -0.5, 6))
     assert got[(3, 2)] == (1, 0.0)
     assert {q for q, _ in got} == {1, 2, 3, 7, 8}
+
+
+def test_most_clusters_are_skipped(spark, monkeypatch):
+    """Vectors in tight clusters: the result is that of all pairs, though few clusters meet."""
+    draw = np.random.default_rng(5)
+    middles = draw.normal(size=(12, 24))
+    vectors = np.concatenate([middles[np.arange(900) % 12] + 0.05 * draw.normal(size=(900, 24)), np.repeat(middles[:1], 40, 0), draw.normal(size=(5, 24))])
+    seen = []
+    reach = nearest.clusters_in_reach
+    monkeypatch.setattr(nearest, "clusters_in_reach", lambda *args: seen.append(reach(*args)) or seen[-1])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    got = nearest.cosine_top_k(nearest.usable_vectors(df, "vec_id", "v"), 4, block_rows=40).collect()
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = (vectors @ vectors.T) / np.outer(norms, norms)
+    np.fill_diagonal(cosines, -np.inf)
+    found = {}
+    for row in got:
+        found.setdefault(row["query_id"], {})[row["rank"]] = row["cosine"]
+        assert abs(cosines[row["query_id"], row["vec_id"]] - row["cosine"]) < 1e-12
+    best = -np.sort(-cosines, axis=1)[:, :4]
+    assert all(np.allclose([found[i][rank] for rank in (1, 2, 3, 4)], best[i], atol=1e-12) for i in range(len(vectors)))
+    visits = [len(r["reach"]) for r in seen[0].collect()]
+    assert len(visits) == len(vectors) and np.mean(visits) < 5
