@@ -1,75 +1,56 @@
-"""Gap-free global numbering without a single-partition window.
+"""Gap-free global numbering and running totals without a single-partition window.
 
-A window with ``orderBy`` and no ``partitionBy`` runs as one task, which does not
-scale.  Instead the ordering key is cut into range buckets at boundaries taken
-from a bounded sample, each bucket is numbered by its own window, and the bucket
-sizes (one row per bucket) give each bucket its offset.  Boundaries compare the
-whole ordering key including tie breakers, so even a key value that holds a
-third of all rows spreads over several buckets.
+A window with ``orderBy`` and no ``partitionBy`` runs as one task.  Instead the rows are
+range-partitioned on the whole ordering key, so that even a key value that holds a third
+of all rows spreads over several partitions.  Each partition counts up from zero while it
+is written, and the totals of the partitions, one row each, are added when the rows are
+read back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 2_048
-SAMPLES_PER_BUCKET = 20
+from hubflow.session import work_dir
 
 
-def _order_columns(order: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
+def _count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each row's partition and the total of ``_amount`` before it in the partition."""
+    part, total = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        sums = total + np.cumsum(batch.column("_amount").to_numpy())
+        before = np.concatenate([[total], sums])[:-1]
+        total = int(sums[-1]) if len(sums) else total
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(np.full(len(before), part, np.int32)), pa.array(before, pa.int64())],
+            names=[*batch.schema.names, "_part", "_before"])
 
 
-def _key_names(order: Sequence[str]) -> list[str]:
-    return [c if isinstance(c, str) else str(c) for c in order]
-
-
-def global_position(df: DataFrame, order: Sequence[str], name: str = "position",
-                    rows_per_bucket: int = ROWS_PER_BUCKET, weight: str | None = None) -> DataFrame:
+def global_position(df: DataFrame, order: Sequence[str], name: str = "position", weight: str | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ascending ``order``.
 
     With ``weight`` the result is instead the sum of ``weight`` over all rows
     before this one (an exclusive prefix sum).  ``order`` must be column names
     whose values together are unique, so that results are deterministic.
     """
-    order = list(order)
-    total = df.count()
-    buckets = max(1, min(MAX_BUCKETS, -(-total // rows_per_bucket)))
-    key = F.struct(*[F.col(c) for c in order])
-    if buckets == 1:
-        bucketed = df.withColumn("_bucket", F.lit(0))
-    else:
-        fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(total, 1))
-        sample = (df.select(key.alias("k")).sample(fraction=fraction, seed=17)
-                  .distinct().sort("k").collect())
-        step = max(1, len(sample) // buckets)
-        bounds = [sample[i]["k"] for i in range(step, len(sample), step)]
-        types = {f.name: f.dataType for f in df.schema.fields}
-        literals = [F.struct(*[F.lit(b[c]).cast(types[c]).alias(c) for c in order]) for b in bounds]
-        bucketed = df.withColumn(
-            "_bucket",
-            F.size(F.filter(F.array(*literals), lambda b: b <= key)) if literals else F.lit(0),
-        )
-    w_col = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
-    bucketed = bucketed.withColumn("_w", w_col)
-    sizes = bucketed.groupBy("_bucket").agg(F.sum("_w").alias("_n"))
-    # One row per bucket: a single-partition window over at most MAX_BUCKETS rows.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_bucket", "_offset")
-    within = (Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        bucketed.withColumn("_rn", F.sum("_w").over(within) - F.col("_w"))
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_bucket", "_rn", "_offset", "_w")
-    )
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "numbered-rows")
+    amount = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
+    ordered = df.withColumn("_amount", amount.cast("long")).repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = StructType([*ordered.schema.fields]).add("_part", "integer").add("_before", "long")
+    ordered.mapInArrow(_count_up, counted).write.parquet(path)
+    rows = spark.read.parquet(path)
+    # One row per partition.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_part").agg(F.sum("_amount").alias("_total")).select(
+        "_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return rows.join(F.broadcast(offsets), "_part").select(*df.columns, (F.col("_offset") + F.col("_before")).alias(name))
 
 
 def assign_ids(rows: DataFrame, order: Sequence[str], start_after: Column | int | None,

@@ -393,14 +393,13 @@ def upsert_repair(users: DataFrame, incoming: DataFrame, now, overwrite: Sequenc
         F.col("u.user_id").alias("user_id"), F.col("u.username").alias("username"),
         *[F.col(f"i.{c}").alias(c) for c in overwrite],
         *[F.coalesce(F.col(f"u.{c}"), F.col(f"i.{c}")).alias(c) for c in fill],
-        F.lit("updated").alias("action"))
+        F.col("u.created_at").alias("created_at"), F.lit("updated").alias("action"))
     new = incoming.join(users.select("username"), "username", "left_anti")
     high = users.agg(F.max("user_id").alias("m")).first()["m"]
     inserted = assign_ids(new, [order], high, id_col="user_id").select(
         "user_id", "username", *overwrite,
         *[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c) for c in fill],
-        F.lit("inserted").alias("action"))
-    del now
+        F.lit(now).cast("timestamp").alias("created_at"), F.lit("inserted").alias("action"))
     return updated.unionByName(inserted)
 
 
