@@ -90,6 +90,23 @@ def mirror_purge(spark: SparkSession, folder: str, prefix: str = "MIR_", source:
     return per_table.unionByName(total)
 
 
+def reclaimable_content(files: DataFrame, purged_repos: DataFrame) -> DataFrame:
+    """Contents whose every file goes with ``purged_repos``: sha, files, size_bytes.
+
+    Any other file protects its content, also one that belongs to no repository.
+    """
+    going = purged_repos.select(F.col("repo_id").alias("repository_id"), F.lit(True).alias("_goes"))
+    return (files.join(going, "repository_id", "left").groupBy("sha")
+            .agg(F.count(F.lit(1)).alias("files"), F.min_by("size_bytes", "file_id").alias("size_bytes"), F.count_if(F.col("_goes").isNull()).alias("_stay"))
+            .where("_stay = 0").drop("_stay"))
+
+
+def purge_reclaimable_content(spark: SparkSession, folder: str, prefix: str = "MIR_", source: str = "upstream") -> DataFrame:
+    """Stored contents that no file needs any more after a purge of mirrored repositories."""
+    repos = table_scan(spark, folder, "repositories").where((F.col("source") == source) & F.col("path").startswith(prefix))
+    return reclaimable_content(table_scan(spark, folder, "repo_files"), repos)
+
+
 # --------------------------------------------------------------------------- mirror feed
 def winning_changes(changes: DataFrame, cursor=None) -> DataFrame:
     """The winning change per repo_path: highest version, ties to the larger change_id."""

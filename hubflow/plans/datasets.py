@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType, VariantType
 
+from hubflow.operators.components import connected_components
 from hubflow.operators.nearest import cosine_top_k, usable_vectors
 from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan
@@ -272,24 +273,12 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def near_duplicate_pairs(docs: DataFrame, scratch: str, threshold: float = NEAR_THRESHOLD, bands: int = BANDS,
-                         rows: int = ROWS_PER_BAND) -> DataFrame:
-    """Pairs of documents whose shingle sets have Jaccard similarity at least ``threshold``.
+def distinct_sets(docs: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The documents that have tokens, each with the smallest one of the same shingle set, and that one's set.
 
-    Documents with identical shingle sets are collapsed to one representative
-    first (grouping on a digest, so the shuffle carries small keys), so LSH
-    works on distinct sets and a large copy group cannot make a hot bucket;
-    copies are paired at similarity 1 without banding.  Banding MinHash
-    signatures (``bands`` x ``rows``) proposes candidate pairs of
-    representatives: a pair at similarity 0.8 becomes a candidate with
-    probability above 99.9%.  Every candidate is verified on the full shingle
-    sets, so no reported pair is below ``threshold``.
-
-    The shingle sets and signatures are written under ``scratch`` once; the
-    later joins read them back instead of recomputing them, which also cuts
-    the lineage a lost executor would have to replay.
+    Grouping is on a digest, so the shuffle carries small keys.  The sets are written
+    under ``scratch`` once; later joins read them back instead of computing them again.
     """
-    spark = docs.sparkSession
     # Empty texts are dropped on the token count: a filter on the shingle set
     # would be pushed below the repartition and re-tokenize per position.
     spread = (docs.select("doc_id", word_tokens(F.col("text")).alias("_tokens"))
@@ -297,26 +286,51 @@ def near_duplicate_pairs(docs: DataFrame, scratch: str, threshold: float = NEAR_
     (spread.select("doc_id", shingle_set(F.col("_tokens")).alias("s"))
      .withColumn("_key", F.sha2(F.concat_ws(",", F.array_sort("s").cast("array<string>")), 256))
      .write.mode("overwrite").parquet(f"{scratch}/sets"))
-    sets = spark.read.parquet(f"{scratch}/sets")
+    sets = docs.sparkSession.read.parquet(f"{scratch}/sets")
     reps = sets.groupBy("_key").agg(F.min("doc_id").alias("rep"))
     members = sets.select("doc_id", "_key").join(reps, "_key").select("doc_id", "rep")
     rep_sets = sets.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select(
         F.col("doc_id").alias("rep"), "s")
+    return members, rep_sets
+
+
+def signature_buckets(rep_sets: DataFrame, scratch: str, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+    """Each set's bucket in every band of its MinHash signature; similar sets share one with high probability."""
     (rep_sets.select("rep", minhash(F.col("s"), bands * rows).alias("sig"))
      .write.mode("overwrite").parquet(f"{scratch}/signatures"))
-    sig = spark.read.parquet(f"{scratch}/signatures")
-    buckets = sig.select("rep", F.posexplode(F.transform(
+    return rep_sets.sparkSession.read.parquet(f"{scratch}/signatures").select("rep", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
+
+
+def similar_sets(candidates: DataFrame, rep_sets: DataFrame, threshold: float) -> DataFrame:
+    """The candidate pairs (ra, rb) whose full shingle sets have Jaccard similarity at least ``threshold``."""
+    sets_a = rep_sets.select(F.col("rep").alias("ra"), F.col("s").alias("sa"))
+    sets_b = rep_sets.select(F.col("rep").alias("rb"), F.col("s").alias("sb"))
+    return (candidates.join(sets_a, "ra").join(sets_b, "rb")
+            .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("similarity_est"))
+            .where(F.col("similarity_est") >= threshold))
+
+
+def near_duplicate_pairs(docs: DataFrame, scratch: str, threshold: float = NEAR_THRESHOLD, bands: int = BANDS,
+                         rows: int = ROWS_PER_BAND) -> DataFrame:
+    """Pairs of documents whose shingle sets have Jaccard similarity at least ``threshold``.
+
+    Documents with identical shingle sets are collapsed to one representative
+    first, so LSH works on distinct sets and a large copy group cannot make a
+    hot bucket; copies are paired at similarity 1 without banding.  Banding
+    MinHash signatures (``bands`` x ``rows``) proposes candidate pairs of
+    representatives: a pair at similarity 0.8 becomes a candidate with
+    probability above 99.9%.  Every candidate is verified on the full shingle
+    sets, so no reported pair is below ``threshold``.
+    """
+    members, rep_sets = distinct_sets(docs, scratch)
+    buckets = signature_buckets(rep_sets, scratch, bands, rows)
     candidates = (buckets.alias("x").join(buckets.alias("y"), ["band", "bucket"])
                   .where(F.col("x.rep") < F.col("y.rep"))
                   .select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb")).distinct())
-    sets_a = rep_sets.select(F.col("rep").alias("ra"), F.col("s").alias("sa"))
-    sets_b = rep_sets.select(F.col("rep").alias("rb"), F.col("s").alias("sb"))
-    verified = (candidates.join(sets_a, "ra").join(sets_b, "rb")
-                .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("similarity_est"))
-                .where(F.col("similarity_est") >= threshold))
-    same = reps.select(F.col("rep").alias("ra"), F.col("rep").alias("rb"), F.lit(1.0).alias("similarity_est"))
+    verified = similar_sets(candidates, rep_sets, threshold)
+    same = rep_sets.select(F.col("rep").alias("ra"), F.col("rep").alias("rb"), F.lit(1.0).alias("similarity_est"))
     group_pairs = verified.unionByName(same)
     ma = members.select(F.col("doc_id").alias("da"), F.col("rep").alias("ra"))
     mb = members.select(F.col("doc_id").alias("db"), F.col("rep").alias("rb"))
@@ -331,6 +345,51 @@ def near_duplicate_documents(spark: SparkSession, folder: str, out: str | None =
     return near_duplicate_pairs(table_scan(spark, folder, "documents"), out)
 
 
+def copy_groups(docs: DataFrame, scratch: str, threshold: float = NEAR_THRESHOLD) -> DataFrame:
+    """The group of near copies that each document with tokens is in: doc_id, group_id.
+
+    Thousands of near copies share their buckets, so their pairs are not listed.  Each set
+    is first compared with the smallest one of each of its buckets, which joins nearly all
+    copies.  Then a bucket's groups are compared through one member each.
+    """
+    spark = docs.sparkSession
+    members, rep_sets = distinct_sets(docs, scratch)
+    buckets = signature_buckets(rep_sets, scratch)
+
+    def grouped(links: DataFrame) -> DataFrame:
+        alone = rep_sets.select("rep", F.col("rep").alias("with"))
+        return connected_components(links.select(F.col("rb").alias("rep"), F.col("ra").alias("with")).unionByName(alone), "rep", "with")
+
+    firsts = buckets.groupBy("band", "bucket").agg(F.min("rep").alias("ra"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    near_first = buckets.join(firsts, ["band", "bucket"]).where("rep <> ra").select("ra", F.col("rep").alias("rb")).distinct()
+    similar_sets(near_first, rep_sets, threshold).select("ra", "rb").write.mode("overwrite").parquet(f"{scratch}/first_links")
+    first_links = spark.read.parquet(f"{scratch}/first_links")
+
+    met = buckets.join(grouped(first_links), "rep").groupBy("band", "bucket", "component").agg(F.min("rep").alias("rep"))
+    others = (met.alias("x").join(met.alias("y"), ["band", "bucket"]).where(F.col("x.rep") < F.col("y.rep"))
+              .select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb")).distinct())
+    later_links = similar_sets(others.join(near_first, ["ra", "rb"], "left_anti"), rep_sets, threshold).select("ra", "rb")
+    return members.join(grouped(first_links.unionByName(later_links)), "rep").select("doc_id", F.col("component").alias("group_id"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every document with its group of near copies, of which the smallest doc_id is kept.
+
+    The kept documents are written to ``<out>/kept``.
+    """
+    out = out or work_dir(spark, "near_duplicate_groups")
+    docs = table_scan(spark, folder, "documents")
+    groups = copy_groups(docs, out)
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    placed = docs.select("doc_id").join(groups.join(sizes, "group_id"), "doc_id", "left")
+    group = F.coalesce("group_id", "doc_id")
+    placed.select("doc_id", group.alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+                  (group == F.col("doc_id")).alias("keep")).write.mode("overwrite").parquet(f"{out}/groups")
+    result = spark.read.parquet(f"{out}/groups")
+    docs.join(result.where("keep").select("doc_id"), "doc_id", "left_semi").write.mode("overwrite").parquet(f"{out}/kept")
+    return result
+
+
 # --------------------------------------------------------------------------- vectors
 NEIGHBOURS = 5
 

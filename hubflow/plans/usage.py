@@ -18,6 +18,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from hubflow.functions.time import utc_day, wall_clock_as_utc
 from hubflow.operators.numbering import global_position
+from hubflow.operators.store import TableStore
 from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan, table_stream
 from hubflow.streaming.event_days import DAY, EventDays
@@ -103,6 +104,37 @@ def usage_billing(spark: SparkSession, folder: str) -> DataFrame:
     return billing(usage_events_once(spark, folder), table_scan(spark, folder, "resource_specs"))
 
 
+def bill_lines(events: DataFrame, specs: DataFrame) -> DataFrame:
+    """Minutes and charge per user and resource over the priced ``events``."""
+    return priced_usage(events, specs).where("priced").groupBy("user_id", "resource_id").agg(
+        F.sum("_q").cast("decimal(20,3)").alias("minutes"), to_charge(F.sum("_product")).alias("charge"))
+
+
+def monthly_bills(spark: SparkSession, folder: str, month: str = "2026-11", issued_at: str = "2026-12-01T00:00:00Z",
+                  store_root: str | None = None) -> DataFrame:
+    """The bills of a month, one line per user and resource, with what came too late as adjustment.
+
+    Bills are issued once, with the events they cover: a later run leaves them as
+    they are, and the adjustments, which go on the next bill, take in all other events.
+    """
+    store = TableStore(spark, store_root or work_dir(spark, "monthly_bills"))
+    specs = table_scan(spark, folder, "resource_specs")
+    events = usage_events_once(spark, folder).where(F.date_format(utc_day("ts"), "yyyy-MM") == month)
+    in_time = F.col("received_at") < F.to_timestamp(F.lit(issued_at))
+    bills, billed, adjustments = f"bills_{month}", f"billed_events_{month}", f"adjustments_{month}"
+    if bills in store.tables():
+        issue, late = {}, events.join(store.read(billed), "event_id", "left_anti")
+    else:
+        issue, late = {bills: bill_lines(events.where(in_time), specs), billed: events.where(in_time).select("event_id")}, events.where(~in_time)
+    store.commit({**issue, adjustments: bill_lines(late, specs).drop("minutes")})
+    nothing = F.lit(0)
+    lines = (store.read(bills).withColumnRenamed("charge", "billed")
+             .join(store.read(adjustments).withColumnRenamed("charge", "adjustment"), ["user_id", "resource_id"], "full"))
+    return lines.join(specs.select("resource_id", F.col("name").alias("resource_name")), "resource_id").select(
+        "user_id", "resource_id", "resource_name", F.coalesce("minutes", nothing.cast("decimal(20,3)")).alias("minutes"),
+        F.coalesce("billed", nothing.cast(CHARGE)).alias("billed"), F.coalesce("adjustment", nothing.cast(CHARGE)).alias("adjustment"))
+
+
 def event_charges(events: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per priced event with its charge rounded half up to four places."""
     return (priced_usage(events, specs).where("priced")

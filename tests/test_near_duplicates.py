@@ -98,3 +98,46 @@ def test_tables(spark, scratch_dir, scale):
     assert strong, "the tables hold near-duplicate documents"
     assert all(exact.get(p, 0.0) >= 0.7 for p in got)
     assert len(strong & got) >= 0.9 * len(strong)
+
+
+def check_groups(spark, docs: dict[int, str | None], folder: str) -> dict[int, int]:
+    """Groups keep one document each and are held together by similar pairs; returns doc_id to group."""
+    spark.createDataFrame(list(docs.items()), "doc_id bigint, text string").write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+    rows = datasets.near_duplicate_groups(spark, folder, f"{folder}/out").collect()
+    group = {r.doc_id: r.group_id for r in rows}
+    members = defaultdict(list)
+    for doc, g in group.items():
+        members[g].append(doc)
+    assert len(rows) == len(docs) and all(r.group_size == len(members[r.group_id]) and r.keep == (r.doc_id == min(members[r.group_id])) for r in rows)
+    assert {r.doc_id for r in spark.read.parquet(f"{folder}/out/kept").collect()} == set(members)
+    exact = exact_similarities(docs)
+    strong = [p for p, j in exact.items() if j >= 0.8]
+    assert sum(group[a] == group[b] for a, b in strong) >= 0.9 * len(strong)
+    near = {d: d for d in docs}
+
+    def root(d):
+        while near[d] != d:
+            d = near[d]
+        return d
+
+    for (a, b), j in exact.items():
+        if j >= 0.7 and group[a] == group[b]:
+            near[root(a)] = root(b)
+    assert all(len({root(d) for d in ds}) == 1 for ds in members.values())
+    return group
+
+
+def test_groups_of_built_rows(spark, scratch_dir):
+    base = [f"w{i}" for i in range(120)]
+    near = {i: " ".join(base[:i] + [f"x{i}"] + base[i:]) for i in range(1, 119)}
+    # A chain: neighbours are similar, the ends are not.
+    chain = {200 + i: " ".join(f"c{j}" for j in range(4 * i, 4 * i + 100)) for i in range(30)}
+    group = check_groups(spark, {**near, **chain, 300: None, 301: "", 302: " \n ", 303: "one", 304: "ONE\t"}, scratch_dir)
+    assert {group[d] for d in near} == {1} and {group[d] for d in chain} == {200}
+    assert [group[d] for d in range(300, 305)] == [300, 301, 302, 303, 303]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_groups_of_tables(spark, scratch_dir, scale):
+    folder = os.path.join(data_root(), scale)
+    check_groups(spark, dict(duck_connect(folder).sql("SELECT doc_id, text FROM documents").fetchall()), scratch_dir)
