@@ -106,8 +106,7 @@ def find_passages(index: DataFrame, passages: list[tuple[str, list[int]]], frequ
     offsets = np.argsort(rarity, axis=1, kind="stable")
     terms = np.take_along_axis(terms, offsets, 1)
     items = sorted({item for item, _ in passages})
-    item_number = np.array([items.index(item) for item in items], np.int64)
-    numbered = dict(zip(items, item_number))
+    numbered = {item: number for number, item in enumerate(items)}
     item_of = np.array([numbered[item] for item, _ in passages], np.int64)
 
     def match(keys: np.ndarray, counts: np.ndarray, begins: np.ndarray, positions: np.ndarray,
