@@ -14,8 +14,8 @@ shard with many members, such as a cluster of copies, is cut into parts, and eac
 part is searched by the members of all parts.  ``audit_recall`` compares the links
 of sampled vectors with those that brute force finds.
 
-Defined results: vectors that are null, zero, of another length than most or hold
-null or non-finite numbers are linked with nothing; rows with equal ids are one
+Defined results: vectors that are null, zero or hold null or non-finite numbers are linked
+with nothing; those of each length are searched by themselves; rows with equal ids are one
 vector, the one with the smallest components.
 """
 
@@ -79,8 +79,8 @@ def shards_each(centres: int) -> int:
     return min(centres, centres.bit_length() // 2 + 1)
 
 
-def place(vectors: DataFrame, centres: np.ndarray, width: int) -> DataFrame:
-    """Each vector once per shard, with all of its shards."""
+def place(vectors: DataFrame, centres: np.ndarray, width: int, first: int) -> DataFrame:
+    """Each vector of length ``width`` once per shard, with all of its shards, numbered from ``first``."""
     overlap = shards_each(len(centres))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +89,7 @@ def place(vectors: DataFrame, centres: np.ndarray, width: int) -> DataFrame:
                 units = np.array(batch.column("v").flatten()).reshape(-1, width)
                 units = units / np.abs(units).max(1, keepdims=True)
                 units /= np.linalg.norm(units, axis=1, keepdims=True)
-                shards = np.argsort(-(units @ centres.T), axis=1, kind="stable")[:, :overlap]
+                shards = np.argsort(-(units @ centres.T), axis=1, kind="stable")[:, :overlap] + first
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(np.repeat(shards, overlap, axis=0).ravel()), overlap)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(np.array(batch.column("vec_id")), overlap)), pa.array([u.tobytes() for u in units for _ in range(overlap)]),
@@ -214,11 +214,16 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
         return spark.read.schema(df.schema).parquet(path)
 
     usable = written(unit_vectors(vectors), "vectors")
-    widths = usable.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    widths = usable.groupBy(F.size("v").alias("width")).count().orderBy("width").collect()
     everyone = vectors.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
-    if widths is None:
+    if not widths:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    members = written(place(usable, cluster_centres(usable, widths["count"], widths["width"]), widths["width"]), "vector-shards")
+    placed, shards = None, 0
+    for row in widths:
+        centres = cluster_centres(usable, row["count"], row["width"])
+        own = place(usable, centres, row["width"], shards)
+        placed, shards = own if placed is None else placed.union(own), shards + len(centres)
+    members = written(placed, "vector-shards")
     parts = members.groupBy("shard").agg(F.ceil(F.count("*") / PART).cast("long").alias("parts"))
     members = members.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     edges = members.select("vec_id", "unit", "shard", "part").groupBy("shard", "part").applyInArrow(pruned_neighbours, "vec_id bigint, neighbour bigint")
