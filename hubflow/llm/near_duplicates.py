@@ -1,9 +1,10 @@
 """Near-duplicate documents by an inverted join over MinHash signature coordinates.
 
-Each distinct shingle set gets a signature of ``COORDINATES`` minima and is
-posted under its (coordinate, value) pairs.  Two sets with a similarity of 0.8
-agree in about 26 of 32 coordinates; pairs that agree in ``MATCHES`` or more are
-compared in full.  Postings that nothing else shares are skipped, and a set is
+Each distinct shingle set gets a signature of ``COORDINATES`` values and is posted
+under its (coordinate, value) pairs.  A coordinate combines two neighbouring minima:
+one alone is often a common shingle that many unlike sets share, two seldom are.  Two
+sets with a similarity of 0.8 agree in about 20 of 32 coordinates; pairs that agree in
+``MATCHES`` or more are compared in full.  Postings that nothing else shares are skipped, and a set is
 posted only under its rarest remaining pairs: with all but ``MATCHES`` - 1 of its
 coordinates posted, no pair with enough agreement is missed.
 
@@ -37,15 +38,15 @@ from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan
 
 COORDINATES = 32
-# P(fewer than 16 of 32 coordinates agree) is about 0.0001 at a similarity of 0.8.
-MATCHES = 16
+# P(fewer than 7 of 32 coordinates agree) is about 0.0001 at a similarity of 0.8.
+MATCHES = 7
 SIMILARITY_PERCENT = 80
 # Two different sets can only be this similar if they have at least as many shingles.
 SMALLEST_SET = SIMILARITY_PERCENT // (100 - SIMILARITY_PERCENT)
 # Sets compared with each other in one task, and small groups' sets per task.
 GROUP_BLOCK = 1_000
 SETS_PER_TASK = 4_000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 
 FACTORS = np.random.default_rng(2).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -86,11 +87,14 @@ def set_features(docs: DataFrame, size: int) -> DataFrame:
             sets = [shingle_set(text, size, hashes) for text in byte_texts(part)]
             sizes = np.array([len(s) for s in sets], np.int64)
             full = np.nonzero(sizes)[0]
-            signatures = np.zeros((len(full), COORDINATES), np.int32)
+            minima = np.zeros((len(full), COORDINATES), np.uint64)
             if len(full):
                 joined, begins = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
                 for coordinate, factor in enumerate(FACTORS):
-                    signatures[:, coordinate] = (np.minimum.reduceat(joined * factor, begins) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    minima[:, coordinate] = np.minimum.reduceat(joined * factor, begins)
+            # Each minimum counts in two coordinates, with the one before it and the one after it.
+            both = (minima ^ (minima >> np.uint64(31))) * MIX + np.roll(minima, -1, axis=1)
+            signatures = ((both * MIX) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("text_key"), pa.array(sizes),
                 pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),

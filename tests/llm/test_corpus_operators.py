@@ -105,6 +105,26 @@ def test_near_duplicates(documents, nothing, monkeypatch, block):
     assert one_per_group(nothing).count() == 0
 
 
+def test_texts_that_share_word_pairs(spark, tmp_path):
+    """Made-up letters with the same opening: common to all, but not enough to make them alike."""
+    opening, draw = "dear sir or madam we write to you today about our new offer of", random.Random(15)
+    bodies = [t.split()[:60] for t in made_up_texts(16, 300, 5000) if len(t.split()) > 60]
+    texts = [f"{opening} {' '.join(body)}" for body in bodies]
+    texts += [f"{opening} {' '.join(w if draw.random() > 0.04 else 'new' for w in body)}" for body in bodies[:60] for _ in range(3)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    sets = [set(zip(t.lower().split(), t.lower().split()[1:])) for t in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and similar(a, sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates.near_duplicates(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in got) == \
+        [(i, len(s), g, i == g) for i, (s, g) in enumerate(zip(sets, group))]
+    assert len(set(group)) < len(texts) - 50
+
+
 def test_repeated_passages(documents, nothing):
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in documents.collect()]
     order = lambda doc_id: float("inf") if doc_id is None else doc_id
@@ -235,6 +255,7 @@ def test_toxicity(spark, nothing):
     assert kept.columns == docs.columns and 2000 in ids
     assert len(ids & held_out & set(range(0, 1000, 4))) <= 1 and len(ids & held_out) >= 149
     assert drop_toxic(docs, labels.limit(0)).count() == docs.count() and drop_toxic(nothing, labels).count() == 0
+    assert drop_toxic(docs.withColumn("Categories", F.lit(1)), labels.limit(0)).columns == [*docs.columns, "Categories"]
 
 
 def test_similar_vectors(spark):
@@ -253,6 +274,12 @@ def test_similar_vectors(spark):
     assert similar_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    rows = [(i, [1.0, 0.1 * (i % 2)]) for i in range(6)] + [(10, [1.0, 2.0, 3.0]), (11, [2.0, 4.0, 6.0]), (12, [3.0, -2.0, 1.0]), (13, [1.0])]
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found == {**{i: (5, 0) for i in range(6)}, 10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13)}
+
+
 def test_similar_vectors_in_many_shards(spark, monkeypatch):
     monkeypatch.setattr("hubflow.llm.similar_vectors.SHARD", 20)
     draw = np.random.default_rng(9)
