@@ -205,6 +205,8 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, links: DataFrame, size:
     They have the same connected groups as all similar pairs.
     """
     groups = _groups(links)
+    # Written once: all texts are read for it, and large groups need their sets twice.
+    sets = _written(full_sets(docs, classes, groups, size), "full-sets")
     linked = links.groupBy(F.col("b").alias("cid")).agg(F.count("*").alias("n"))
     central = F.max(F.struct(F.coalesce("n", F.lit(0)), "cid"))["cid"].alias("hub")
     sizes = _written(groups.join(linked, "cid", "left").groupBy("component").agg(F.count("*").alias("members"), central), "group-sizes")
@@ -219,7 +221,7 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, links: DataFrame, size:
               .select("cid", "component", zero.alias("block"), F.col("cid").alias("part"), "task"))
 
     def compared(placed: DataFrame) -> DataFrame:
-        return _written(full_sets(docs, classes, placed, size).join(placed, "cid").groupBy("task")
+        return _written(sets.join(placed, "cid").groupBy("task")
                         .applyInArrow(compare_sets, "a bigint, b bigint"), "similar-sets")
 
     near = compared(placed)
