@@ -12,8 +12,8 @@ ids per document (int64), first word of each block (uint32), escaped ids and
 words (uint64).
 
 Defined results: a null text is empty and takes the end id alone; documents
-without an id come first; rows with equal ids are ordered by text; no documents
-give no files and no rows.
+without an id come first; rows with equal ids are ordered by a hash of their texts;
+no documents give no files and no rows.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ from hubflow.sources.tables import table_scan
 END_ID = 0
 SEGMENT_IDS = 1_000_000
 SHARD_CHARS = 64_000_000
-# Encoded words that a task remembers at a time.
-KNOWN_WORDS = 1_000_000
+# Encoded words that a task remembers at a time, in about 100 MB.
+KNOWN_WORDS = 400_000
 
 MANIFEST = "path string, shard bigint, part bigint, offset bigint, size bigint, n_docs bigint, n_ids bigint"
 DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -60,6 +60,8 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs as many tasks as there are cores; threads of the library's own would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
@@ -125,8 +127,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    (texts.repartitionByRange(shards, F.col("doc_id").asc_nulls_first(), "text")
-     .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
+    # Spark samples the keys of a range partitioning on the driver, so they must be short.
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
+    (texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
      .mapInArrow(write, MANIFEST).write.parquet(f"{path}/manifest"))
     return spark.read.schema(MANIFEST).parquet(f"{path}/manifest")
 
