@@ -41,6 +41,8 @@ FOLDS = 3
 LEAST_DOCS = 4
 # The sample is small: more partitions would only slow the solver's steps down.
 PARTITIONS = 4
+# Words whose features a task remembers at a time.
+KNOWN_WORDS = 400_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -131,7 +133,7 @@ def train_chain(docs: DataFrame, labels: DataFrame) -> Chain:
         return chain
     spark = docs.sparkSession
     data = CountVectorizerModel.from_vocabulary(vocabulary, "features", "words", minTF=1.0).transform(sample).drop("features").coalesce(PARTITIONS).cache()
-    earlier: list[str] = []
+    cached, earlier = [data], []
     for category in CATEGORIES:
         values = {r[0] for r in data.select(category).distinct().collect()}
         if len(values) < 2:
@@ -140,6 +142,7 @@ def train_chain(docs: DataFrame, labels: DataFrame) -> Chain:
             earlier.append(f"p_{category}")
             continue
         inputs = VectorAssembler(inputCols=["words", *earlier], outputCol="inputs").transform(data).coalesce(PARTITIONS).cache()
+        cached.append(inputs)
         model = LogisticRegression(featuresCol="inputs", labelCol=category, regParam=1e-3, maxIter=20, standardization=False)
         scored = []
         for fold in range(FOLDS):
@@ -160,6 +163,8 @@ def train_chain(docs: DataFrame, labels: DataFrame) -> Chain:
         pairs = np.array(data.select(f"p_{category}", category).collect())  # as many rows as the sample has
         chain.threshold.append(best_threshold(pairs[:, 0], pairs[:, 1]))
         earlier.append(f"p_{category}")
+    for table in cached:
+        table.unpersist()
     return chain
 
 
@@ -170,29 +175,36 @@ def _constant(chain: Chain, features: int, value: float) -> None:
     chain.threshold.append(0.5)
 
 
-def score(docs: DataFrame, chain: Chain) -> DataFrame:
-    """``docs`` with the column ``categories``: each category's probability and whether it applies."""
+def free_name(docs: DataFrame, name: str = "categories") -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_found"
+    return name
+
+
+def score(docs: DataFrame, chain: Chain, name: str = "categories") -> DataFrame:
+    """``docs`` with a new column ``name``: each category's probability and whether it applies."""
     names = list(CATEGORIES)
     kind = f"array<struct<{','.join(f'p_{n}:double,{n}:boolean' for n in names)}>>"[6:-1]
-    schema = docs.select("*", F.lit(None).cast(kind).alias("categories")).schema
+    schema = docs.select("*", F.lit(None).cast(kind).alias(name)).schema
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[int, ...]] = {}
         for part in text_slices(batches):
-            if len(known) > 1_000_000:
+            if len(known) > KNOWN_WORDS:
                 known.clear()
             found = chain.probabilities(part.column("text").to_pylist(), known)
             columns = [c for n in range(len(names)) for c in (pa.array(found[:, n]), pa.array(found[:, n] >= chain.threshold[n]))]
             labels = [f"{p}{n}" for n in names for p in ("p_", "")]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.StructArray.from_arrays(columns, labels)], names=[*part.schema.names, "categories"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.StructArray.from_arrays(columns, labels)], names=[*part.schema.names, name])
 
     return docs.mapInArrow(apply, schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are not toxic, with all their columns."""
-    scored = score(docs, train_chain(docs, labels))
-    return scored.where("not categories.toxic").drop("categories")
+    name = free_name(docs)
+    return score(docs, train_chain(docs, labels), name).where(~F.col(name)["toxic"]).drop(name)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
