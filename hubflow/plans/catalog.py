@@ -48,6 +48,22 @@ def _row_counts(frames: dict[str, DataFrame], column: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- purge
+def mirrored_namespace(prefix: str) -> Column:
+    """True for namespaces that a purge of mirrored content deletes."""
+    return is_true(F.col("mirrored")) & F.col("path").startswith(prefix)
+
+
+def mirrored_repository(prefix: str, source: str) -> Column:
+    """True for repositories that a purge of mirrored content deletes."""
+    return is_true((F.col("source") == source) & F.col("path").startswith(prefix))
+
+
+def remaining_users(users: DataFrame, namespaces: DataFrame, prefix: str) -> DataFrame:
+    """The accounts that a purge of mirrored content keeps."""
+    return semi_join_delete(users, namespaces.where(mirrored_namespace(prefix)), ("user_id", "user_id"),
+                            pred=F.col("username").startswith(prefix))
+
+
 def purge_mirrored(tables: dict[str, DataFrame], prefix: str, source: str) -> dict[str, DataFrame]:
     """The surviving rows of each table after purging mirrored content.
 
@@ -56,15 +72,12 @@ def purge_mirrored(tables: dict[str, DataFrame], prefix: str, source: str) -> di
     namespaces, repositories and their children go by their own tests.  A row
     whose test is NULL stays.
     """
-    users, namespaces, repos = tables["hub_users"], tables["hub_namespaces"], tables["repositories"]
-    ns_test = is_true(F.col("mirrored")) & F.col("path").startswith(prefix)
-    repo_test = (F.col("source") == source) & F.col("path").startswith(prefix)
-    purged_ns = namespaces.where(ns_test)
-    purged_repos = repos.where(repo_test)
+    repos = tables["repositories"]
+    purged_repos = repos.where(mirrored_repository(prefix, source))
     return {
-        "hub_users": semi_join_delete(users, purged_ns, ("user_id", "user_id"), pred=F.col("username").startswith(prefix)),
-        "hub_namespaces": delete_where(namespaces, ns_test),
-        "repositories": delete_where(repos, repo_test),
+        "hub_users": remaining_users(tables["hub_users"], tables["hub_namespaces"], prefix),
+        "hub_namespaces": delete_where(tables["hub_namespaces"], mirrored_namespace(prefix)),
+        "repositories": delete_where(repos, mirrored_repository(prefix, source)),
         "repo_assets": semi_join_delete(tables["repo_assets"], purged_repos, ("repository_id", "repo_id")),
         "repo_files": semi_join_delete(tables["repo_files"], purged_repos, ("repository_id", "repo_id")),
         "mirror_changes": delete_where(tables["mirror_changes"]),
@@ -103,10 +116,36 @@ def reclaimable_content(files: DataFrame, purged_repos: DataFrame) -> DataFrame:
 
 def purge_reclaimable_content(spark: SparkSession, folder: str, prefix: str = "MIR_", source: str = "upstream") -> DataFrame:
     """Stored contents that no file needs any more after a purge of mirrored repositories."""
-    repos = table_scan(spark, folder, "repositories").where((F.col("source") == source) & F.col("path").startswith(prefix))
+    repos = table_scan(spark, folder, "repositories").where(mirrored_repository(prefix, source))
     return reclaimable_content(table_scan(spark, folder, "repo_files"), repos)
 
 
+def stranded_repositories(users: DataFrame, namespaces: DataFrame, repos: DataFrame, prefix: str, source: str) -> DataFrame:
+    """Repositories that a purge keeps while it deletes their namespace or its owner: with a ``reason``.
+
+    References that lead nowhere before the purge strand nothing.
+    """
+    staying = repos.where(~mirrored_repository(prefix, source)).select("repo_id", "namespace_id", "path", "private")
+    homes = namespaces.select("namespace_id", "user_id", mirrored_namespace(prefix).alias("_deleted"))
+    # Only accounts with the prefix can go, so the rest of the accounts never meet the namespaces.
+    named = users.where(F.col("username").startswith(prefix))
+    owners = (named.join(namespaces.where(mirrored_namespace(prefix)), "user_id", "left_semi")
+              .select("user_id", F.lit("owner").alias("_owner")))
+    reasons = homes.join(owners, "user_id", "left").select(
+        "namespace_id", F.when(F.col("_deleted"), F.lit("namespace")).otherwise(F.col("_owner")).alias("reason"))
+    return staying.join(reasons.where("reason is not null"), "namespace_id").drop("namespace_id")
+
+
+def purge_stranded_repositories(spark: SparkSession, folder: str, prefix: str = "MIR_", source: str = "upstream") -> DataFrame:
+    """Repositories to move before a purge of mirrored content, with the files and bytes they hold."""
+    users, namespaces, repos = (table_scan(spark, folder, name) for name in ("hub_users", "hub_namespaces", "repositories"))
+    held = table_scan(spark, folder, "repo_files").groupBy(F.col("repository_id").alias("repo_id")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("size_bytes"))
+    return (stranded_repositories(users, namespaces, repos, prefix, source).join(held, "repo_id", "left")
+            .select("repo_id", "path", "private", "reason", F.coalesce("files", F.lit(0)).alias("files"),
+                    F.coalesce("size_bytes", F.lit(0)).alias("size_bytes")))
+
+
 # --------------------------------------------------------------------------- mirror feed
 def winning_changes(changes: DataFrame, cursor=None) -> DataFrame:
     """The winning change per repo_path: highest version, ties to the larger change_id."""

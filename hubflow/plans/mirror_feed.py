@@ -10,7 +10,9 @@ sets have gathered.  Each set is published together with the position it leads t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubflow.functions.time import utc_day
@@ -119,3 +121,41 @@ def mirror_periods(changes: DataFrame) -> DataFrame:
 def mirror_history(spark: SparkSession, folder: str) -> DataFrame:
     """The states of every mirrored repository with the time each was valid; a deleted one has none."""
     return mirror_periods(table_scan(spark, folder, "mirror_changes")).where(F.col("op") == "upsert").drop("op")
+
+
+# --------------------------------------------------------------------------- licences
+def license_key(name: Column | str) -> Column:
+    """Licence names that differ only in the case of ASCII letters have one key."""
+    return F.translate(name, ascii_uppercase, ascii_lowercase)
+
+
+def upstream_licenses(changes: DataFrame) -> DataFrame:
+    """The licence that upstream now states per path, and since when: repo_path, upstream_license, since.
+
+    Only upserts that name a licence count; deleted paths have none.  The last change of
+    every licence tells where the current one's unbroken run begins, so a path's changes
+    are aggregated and never put in order.
+    """
+    order = F.struct("version", "change_id")
+    key = F.when(F.col("op") == "upsert", license_key("license"))
+    by_last = Window.partitionBy("repo_path").orderBy(F.col("last").desc())
+    current = (changes.where(key.isNotNull()).groupBy("repo_path", key.alias("key")).agg(F.max(order).alias("last"))
+               .select("repo_path", "key", F.lead("last").over(by_last).alias("before"), F.row_number().over(by_last).alias("place"))
+               .where("place = 1"))
+    in_run = (key == F.col("key")) & (F.col("before").isNull() | (order > F.col("before")))
+    return (changes.join(current, "repo_path").groupBy("repo_path")
+            .agg(F.max_by("op", order).alias("op"),
+                 F.max_by("license", F.when(in_run, order)).alias("upstream_license"),
+                 F.min_by("changed_at", F.when(in_run, order)).alias("since"))
+            .where(F.col("op") != "delete").drop("op"))
+
+
+def license_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mirrored assets whose stored licence is missing or differs from the one upstream states."""
+    upstream = upstream_licenses(table_scan(spark, folder, "mirror_changes")).withColumnRenamed("repo_path", "path")
+    repos = table_scan(spark, folder, "repositories").select("repo_id", "path").join(upstream, "path")
+    assets = table_scan(spark, folder, "repo_assets").select(
+        "asset_id", F.col("repository_id").alias("repo_id"), F.col("license").alias("stored_license"))
+    return (assets.join(repos, "repo_id")
+            .where(~license_key("stored_license").eqNullSafe(license_key("upstream_license")))
+            .select("asset_id", "repo_id", "path", "stored_license", "upstream_license", "since"))

@@ -20,6 +20,7 @@ from hubflow.functions.text import earliest_term
 from hubflow.functions.time import utc_day
 from hubflow.operators.numbering import global_position
 from hubflow.operators.text_models import Model, found_terms, model_scores
+from hubflow.plans.catalog import remaining_users
 from hubflow.session import work_dir
 from hubflow.sources.tables import table_scan, table_stream
 from hubflow.streaming.event_days import DAY, EventDays
@@ -348,6 +349,31 @@ def activity_sessions(spark: SparkSession, folder: str, gap_minutes: int = SESSI
     return sessions(days.follow(stream).results(), gap_minutes)
 
 
+# --------------------------------------------------------------------------- retention
+def weekly_retention(activity: DataFrame) -> DataFrame:
+    """How many users of each cohort come back per week, from rows of ``user_id`` and ``ts``.
+
+    Weeks start on Monday, 00:00 UTC, and a user's cohort is their first week.  Every cohort
+    has a row for each week up to the last in which anyone is active.
+    """
+    day = utc_day("ts")
+    weeks = activity.groupBy("user_id").agg(F.collect_set(F.date_sub(day, F.weekday(day))).alias("weeks"))
+    # From here on there is at most one row per pair of weeks.
+    active = (weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users")))
+    last = active.agg(F.max("week").alias("last"))
+    cohorts = active.where("week = cohort_week").select("cohort_week", F.col("active_users").alias("users"))
+    grid = cohorts.select("*", F.explode(F.sequence("cohort_week", last.scalar(), F.expr("interval 7 days"))).alias("week"))
+    found = F.coalesce("active_users", F.lit(0))
+    return grid.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", "week", "users", found.alias("active_users"), (found / F.col("users")).alias("share"))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users who first wrote to a model in a week, how many come back in each later week."""
+    return weekly_retention(table_scan(spark, folder, "model_requests").where(F.col("role") == "user").select("user_id", "ts"))
+
+
 # --------------------------------------------------------------------------- shard export
 SHARD_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
@@ -457,3 +483,46 @@ def conversation_archive(spark: SparkSession, folder: str, out: str | None = Non
     """Every distinct message archived once, with its UTC day."""
     out = out or work_dir(spark, "conversation_archive")
     return archived_messages(spark, archive_conversations(spark, folder, out))
+
+
+# --------------------------------------------------------------------------- erasure
+def erase_messages(spark: SparkSession, archive: str, users: DataFrame, report: str) -> DataFrame:
+    """Erase from an archive the messages of accounts not in ``users``: counts per day, kept in ``report``.
+
+    ``archive`` must be one that this run wrote.  Days with messages to erase are written anew and
+    replace their files, so no older copy stays; the files of other days are not touched.  The
+    counts hold no text and are written first.  A second call finds nothing to erase.
+    """
+    accounts = users.select("user_id", F.lit(True).alias("_exists")).distinct()
+
+    def marked() -> DataFrame:
+        return spark.read.parquet(archive).join(accounts, "user_id", "left").withColumn("_gone", F.col("_exists").isNull()).drop("_exists")
+
+    # One row per user, day and batch is enough for all counts.
+    per_user = marked().groupBy("batch_id", "day", "user_id", "_gone").agg(F.count(F.lit(1)).alias("n"))
+    per_user.write.parquet(f"{report}/users")
+    per_user = spark.read.parquet(f"{report}/users")
+    count = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    gone = F.col("_gone")
+    parts = per_user.groupBy("batch_id", "day").agg(count(gone).alias("erased"), count(~gone).alias("kept"))
+    parts = parts.where("erased > 0").collect()  # one row per folder of the archive
+    emptied = [p for p in parts if p["kept"] == 0]
+    days = sorted({p["day"] for p in parts})
+    if len(emptied) < len(parts):
+        (marked().where(F.col("day").isin(days) & ~gone).select(*ARCHIVE_COLUMNS, "batch_id", "day")
+         .repartition("batch_id", "day", "record_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", ARCHIVE_FILE_RECORDS)
+         .partitionBy("batch_id", "day").parquet(archive))
+    for part in emptied:
+        nothing = spark.createDataFrame([], spark.read.parquet(archive).select(*ARCHIVE_COLUMNS).schema)
+        nothing.write.mode("overwrite").parquet(f"{batch_folder(archive, part['batch_id'])}/day={part['day']}")
+    return per_user.groupBy("day").agg(count(gone).alias("erased"), count(~gone).alias("kept"),
+                                       F.count_distinct(F.when(gone, F.col("user_id"))).alias("erased_users"))
+
+
+def conversation_erasure(spark: SparkSession, folder: str, prefix: str = "MIR_") -> DataFrame:
+    """Archive the messages, erase those of accounts that a purge of mirrored content leaves without a user, and count both per day."""
+    out = work_dir(spark, "conversation_erasure")
+    archive = archive_conversations(spark, folder, out)
+    users = remaining_users(table_scan(spark, folder, "hub_users"), table_scan(spark, folder, "hub_namespaces"), prefix)
+    return erase_messages(spark, archive, users, f"{out}/report")
