@@ -362,11 +362,12 @@ def weekly_retention(activity: DataFrame) -> DataFrame:
     active = (weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
               .groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users")))
     last = active.agg(F.max("week").alias("last"))
-    cohorts = active.where("week = cohort_week").select("cohort_week", F.col("active_users").alias("users"))
-    grid = cohorts.select("*", F.explode(F.sequence("cohort_week", last.scalar(), F.expr("interval 7 days"))).alias("week"))
-    found = F.coalesce("active_users", F.lit(0))
-    return grid.join(active, ["cohort_week", "week"], "left").select(
-        "cohort_week", "week", "users", found.alias("active_users"), (found / F.col("users")).alias("share"))
+    cohorts = active.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "active_users"))).alias("returned"))
+    every_week = F.sequence("cohort_week", last.scalar(), F.expr("interval 7 days"))
+    found, users = F.coalesce(F.col("returned")[F.col("week")], F.lit(0)), F.col("returned")[F.col("cohort_week")]
+    return cohorts.select("*", F.explode(every_week).alias("week")).select(
+        "cohort_week", "week", users.alias("users"), found.alias("active_users"), (found / users).alias("share"))
 
 
 def user_retention(spark: SparkSession, folder: str) -> DataFrame:
