@@ -15,6 +15,10 @@ that return links forming a forest, not every pair: first each block of a group
 together with the group's most central set, then only the sets that this left
 outside the group's largest part, with all others.
 
+Joins with tables that grow with the corpus are merge joins.  Spark judges a table by
+its compressed files, before arrays are exploded, and might otherwise send millions of
+rows through the driver to every task.
+
 Defined results: a text with fewer words than a shingle has one shingle, its
 whole word sequence; a null text or one without words has none and is linked
 with nothing; each row is judged by its own text, and rows without an id take
@@ -118,16 +122,20 @@ def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(collisions >= MATCHES).select("a", "b")
 
 
-def candidate_links(classes: DataFrame) -> DataFrame:
-    """Pairs of sets (a, b) that join all sets with enough agreeing coordinates into groups."""
+def signature_posts(classes: DataFrame) -> DataFrame:
+    """The postings (cid, central, posting) of each set that others share, without its ``MATCHES`` - 1 most common ones."""
     entries = classes.where(F.col("n_shingles") >= SMALLEST_SET).select("cid", F.posexplode("signature").alias("at", "value")).select(
         "cid", (F.shiftleft(F.col("at").cast("long"), 32) + F.col("value")).alias("posting"))
     shared = entries.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
     rarest = F.array_sort(F.collect_list(F.struct("n", "posting")))
-    prefixes = (entries.join(shared, "posting").groupBy("cid").agg(rarest.alias("posts"), F.sum("n").alias("central"))
-                .where(F.size("posts") >= MATCHES)
-                .select("cid", "central", F.explode(F.expr(f"slice(posts, 1, size(posts) - {MATCHES - 1}).posting")).alias("posting")))
-    posts = _written(prefixes, "signature-posts")
+    return (entries.join(shared.hint("merge"), "posting").groupBy("cid").agg(rarest.alias("posts"), F.sum("n").alias("central"))
+            .where(F.size("posts") >= MATCHES)
+            .select("cid", "central", F.explode(F.expr(f"slice(posts, 1, size(posts) - {MATCHES - 1}).posting")).alias("posting")))
+
+
+def candidate_links(classes: DataFrame) -> DataFrame:
+    """Pairs of sets (a, b) that join all sets with enough agreeing coordinates into groups."""
+    posts = _written(signature_posts(classes), "signature-posts")
     hubs = (posts.groupBy("posting").agg(F.max(F.struct("central", "cid")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").select("posting", F.col("hub.cid").alias("b")))
     held = posts.join(hubs, "posting").where("cid != b").select("posting", F.col("cid").alias("a"), "b")

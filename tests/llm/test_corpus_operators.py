@@ -293,3 +293,12 @@ def test_similar_vectors_in_many_shards(spark, monkeypatch):
     links = found.agg(F.sum("n_links"), F.max("n_links")).first()
     assert links[0] >= 0.99 * len(pairs) and links[1] == 1
     assert audit_recall(df, found) >= 0.95
+
+
+def test_exploded_signatures_are_not_broadcast(spark, scratch_dir, capsys):
+    path = f"{scratch_dir}/classes"
+    spark.createDataFrame([(n, 9, [1] * 32) for n in range(3)], "cid long, n_shingles long, signature array<int>").write.parquet(path)
+    posts = near_duplicates.signature_posts(spark.read.parquet(path))
+    posts.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert posts.count() == 3 * (32 - near_duplicates.MATCHES + 1)
