@@ -117,7 +117,7 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 
 def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets whose signatures agree in enough coordinates."""
-    side = lambda name: classes.select(F.col("cid").alias(name), F.col("signature").alias(f"{name}_signature"))
+    side = lambda name: classes.select(F.col("cid").alias(name), F.col("signature").alias(f"{name}_signature")).hint("merge")
     collisions = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x == y), lambda same: same))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(collisions >= MATCHES).select("a", "b")
 
@@ -138,19 +138,19 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     posts = _written(signature_posts(classes), "signature-posts")
     hubs = (posts.groupBy("posting").agg(F.max(F.struct("central", "cid")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").select("posting", F.col("hub.cid").alias("b")))
-    held = posts.join(hubs, "posting").where("cid != b").select("posting", F.col("cid").alias("a"), "b")
+    held = posts.join(hubs.hint("merge"), "posting").where("cid != b").select("posting", F.col("cid").alias("a"), "b")
     close = _written(_agreeing(held.select("a", "b").distinct(), classes), "signature-links")
     # Sets unlike the central one may still be like others under the same posting.  Only
     # links between sets that are not yet in one group can change the groups.
     group = _written(_groups(close), "signature-groups")
 
     def grouped(df: DataFrame, name: str) -> DataFrame:
-        of = group.select(F.col("cid").alias(name), F.col("component").alias("known"))
+        of = group.select(F.col("cid").alias(name), F.col("component").alias("known")).hint("merge")
         return df.join(of, name, "left").withColumn(f"{name}_group", F.coalesce("known", name)).drop("known")
 
     apart = grouped(grouped(held, "a"), "b").where("a_group != b_group").select("posting", "a", "a_group")
     others = grouped(posts.select("posting", F.col("cid").alias("b")), "b")
-    rest = (apart.join(others, "posting").where("a_group != b_group")
+    rest = (apart.join(others.hint("merge"), "posting").where("a_group != b_group")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return close.unionByName(_agreeing(rest, classes))
 
@@ -168,15 +168,15 @@ def stars(links: DataFrame) -> DataFrame:
     other partners are linked to that one instead, which many sets have in common.
     """
     linked = links.groupBy("b").agg(F.count("*").alias("n"))
-    best = _written(links.join(linked, "b").groupBy("a").agg(F.max(F.struct("n", "b")).alias("best"))
+    best = _written(links.join(linked.hint("merge"), "b").groupBy("a").agg(F.max(F.struct("n", "b")).alias("best"))
                     .select("a", F.col("best.b").alias("star")), "signature-stars")
-    others = links.join(best, "a").where("b != star").select(F.col("star").alias("a"), "b").distinct()
+    others = links.join(best.hint("merge"), "a").where("b != star").select(F.col("star").alias("a"), "b").distinct()
     return best.select("a", F.col("star").alias("b")).unionByName(others)
 
 
 def full_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The shingles of the sets whose ``cid`` is in ``wanted``, from the text of one document each."""
-    wanted = wanted.select("cid").distinct().join(classes.select("cid", F.col("doc_id").alias("rep_id"), "digest"), "cid")
+    wanted = wanted.select("cid").distinct().join(classes.select("cid", F.col("doc_id").alias("rep_id"), "digest").hint("merge"), "cid")
     texts = docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +188,7 @@ def full_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame, size: int)
             yield pa.RecordBatch.from_arrays([part.column("cid").take(pa.array(rows)),
                                               pa.array([found[r].tobytes() for r in rows], pa.binary())], names=["cid", "shingles"])
 
-    return (texts.join(wanted, texts["text_id"].eqNullSafe(wanted["rep_id"])).select("cid", "text", "digest")
+    return (texts.join(wanted.hint("merge"), texts["text_id"].eqNullSafe(wanted["rep_id"])).select("cid", "text", "digest")
             .mapInArrow(sets, "cid bigint, shingles binary"))
 
 
@@ -217,19 +217,19 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, links: DataFrame, size:
     sets = _written(full_sets(docs, classes, groups, size), "full-sets")
     linked = links.groupBy(F.col("b").alias("cid")).agg(F.count("*").alias("n"))
     central = F.max(F.struct(F.coalesce("n", F.lit(0)), "cid"))["cid"].alias("hub")
-    sizes = _written(groups.join(linked, "cid", "left").groupBy("component").agg(F.count("*").alias("members"), central), "group-sizes")
+    sizes = _written(groups.join(linked.hint("merge"), "cid", "left").groupBy("component").agg(F.count("*").alias("members"), central), "group-sizes")
     tasks = groups.count() // SETS_PER_TASK + 1
     blocks = F.ceil(F.col("members") / GROUP_BLOCK).cast("long")
     zero = F.lit(0).cast("long")
     own = F.pmod(F.xxhash64("cid"), blocks)
-    placed = (groups.join(sizes, "component")
+    placed = (groups.join(sizes.hint("merge"), "component")
               .withColumn("at", F.explode(F.when(F.col("cid") == F.col("hub"), F.sequence(zero, blocks - 1)).otherwise(F.array(own))))
               .withColumn("task", F.when(blocks == 1, F.concat(F.lit("small "), F.pmod(F.xxhash64("component"), F.lit(tasks))))
                           .otherwise(F.concat_ws(" ", "component", "at")))
               .select("cid", "component", zero.alias("block"), F.col("cid").alias("part"), "task"))
 
     def compared(placed: DataFrame) -> DataFrame:
-        return _written(sets.join(placed, "cid").groupBy("task")
+        return _written(sets.join(placed.hint("merge"), "cid").groupBy("task")
                         .applyInArrow(compare_sets, "a bigint, b bigint"), "similar-sets")
 
     near = compared(placed)
@@ -293,10 +293,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
         .withColumn("cid", F.monotonically_increasing_id()), "shingle-sets")
     links = _written(stars(_written(candidate_links(classes), "signature-pairs")), "set-links")
     linked = _groups(confirmed_links(docs, classes, links, size))
-    labelled = classes.join(linked, "cid", "left").select("digest", "doc_id", F.coalesce("component", "cid").alias("component"))
+    labelled = classes.join(linked.hint("merge"), "cid", "left").select("digest", "doc_id", F.coalesce("component", "cid").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = labelled.join(smallest, "component").select("digest", "component_id", "component")
-    return features.join(named, "digest", "left").select(
+    named = labelled.join(smallest.hint("merge"), "component").select("digest", "component_id", "component")
+    return features.join(named.hint("merge"), "digest", "left").select(
         "doc_id", "text_key", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "component")
 
 
