@@ -273,34 +273,40 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def distinct_sets(docs: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
-    """The documents that have tokens, each with the smallest one of the same shingle set, and that one's set.
+def spread_tokens(docs: DataFrame) -> DataFrame:
+    """The tokens of each document that has any, dealt over all tasks.
+
+    Texts are moved before they are split, as their tokens take more space.  Those without
+    tokens are found by a pattern: a filter on the tokens would split every text twice.
+    """
+    return (docs.select("doc_id", "text").where(F.col("text").rlike(f"(?!{WHITE_SPACE})(?s:.)")).repartition("doc_id")
+            .select("doc_id", word_tokens(F.col("text")).alias("_tokens")))
+
+
+def distinct_sets(docs: DataFrame, scratch: str, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> tuple[DataFrame, DataFrame]:
+    """The documents that have tokens, each with the smallest one of the same shingle set, and that one's set and buckets.
 
     Grouping is on a digest, so the shuffle carries small keys.  The sets are written
-    under ``scratch`` once; later joins read them back instead of computing them again.
+    under ``scratch`` once, with their bucket in each band of the MinHash signature; later
+    joins read them back instead of computing them again, and only comparisons move whole sets.
     """
-    # Empty texts are dropped on the token count: a filter on the shingle set
-    # would be pushed below the repartition and re-tokenize per position.
-    spread = (docs.select("doc_id", word_tokens(F.col("text")).alias("_tokens"))
-              .where(F.size("_tokens") > 0).repartition("doc_id"))
-    (spread.select("doc_id", shingle_set(F.col("_tokens")).alias("s"))
+    (spread_tokens(docs).select("doc_id", shingle_set(F.col("_tokens")).alias("s"))
      .withColumn("_key", F.sha2(F.concat_ws(",", F.array_sort("s").cast("array<string>")), 256))
-     .write.mode("overwrite").parquet(f"{scratch}/sets"))
+     .withColumn("_signature", minhash(F.col("s"), bands * rows))
+     .withColumn("buckets", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                                        lambda b: F.xxhash64(b, F.slice("_signature", b * rows + 1, rows))))
+     .drop("_signature").write.mode("overwrite").parquet(f"{scratch}/sets"))
     sets = docs.sparkSession.read.parquet(f"{scratch}/sets")
     reps = sets.groupBy("_key").agg(F.min("doc_id").alias("rep"))
     members = sets.select("doc_id", "_key").join(reps, "_key").select("doc_id", "rep")
     rep_sets = sets.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("rep"), "s")
+        F.col("doc_id").alias("rep"), "s", "buckets")
     return members, rep_sets
 
 
-def signature_buckets(rep_sets: DataFrame, scratch: str, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+def signature_buckets(rep_sets: DataFrame) -> DataFrame:
     """Each set's bucket in every band of its MinHash signature; similar sets share one with high probability."""
-    (rep_sets.select("rep", minhash(F.col("s"), bands * rows).alias("sig"))
-     .write.mode("overwrite").parquet(f"{scratch}/signatures"))
-    return rep_sets.sparkSession.read.parquet(f"{scratch}/signatures").select("rep", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
+    return rep_sets.select("rep", F.posexplode("buckets").alias("band", "bucket"))
 
 
 def similar_sets(candidates: DataFrame, rep_sets: DataFrame, threshold: float) -> DataFrame:
@@ -324,8 +330,8 @@ def near_duplicate_pairs(docs: DataFrame, scratch: str, threshold: float = NEAR_
     probability above 99.9%.  Every candidate is verified on the full shingle
     sets, so no reported pair is below ``threshold``.
     """
-    members, rep_sets = distinct_sets(docs, scratch)
-    buckets = signature_buckets(rep_sets, scratch, bands, rows)
+    members, rep_sets = distinct_sets(docs, scratch, bands, rows)
+    buckets = signature_buckets(rep_sets)
     candidates = (buckets.alias("x").join(buckets.alias("y"), ["band", "bucket"])
                   .where(F.col("x.rep") < F.col("y.rep"))
                   .select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb")).distinct())
@@ -354,7 +360,7 @@ def copy_groups(docs: DataFrame, scratch: str, threshold: float = NEAR_THRESHOLD
     """
     spark = docs.sparkSession
     members, rep_sets = distinct_sets(docs, scratch)
-    buckets = signature_buckets(rep_sets, scratch)
+    buckets = signature_buckets(rep_sets)
 
     def grouped(links: DataFrame) -> DataFrame:
         alone = rep_sets.select("rep", F.col("rep").alias("with"))

@@ -141,3 +141,22 @@ def test_groups_of_built_rows(spark, scratch_dir):
 def test_groups_of_tables(spark, scratch_dir, scale):
     folder = os.path.join(data_root(), scale)
     check_groups(spark, dict(duck_connect(folder).sql("SELECT doc_id, text FROM documents").fetchall()), scratch_dir)
+
+
+def test_buckets_are_read_without_the_whole_sets(spark, scratch_dir, capsys):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d  e f"), (3, " "), (4, None)], "doc_id long, text string")
+    _, sets = datasets.distinct_sets(docs, scratch_dir)
+    buckets = datasets.signature_buckets(sets)
+    buckets.explain()
+    assert not re.search(r"\bs#\d", capsys.readouterr().out)
+    assert {r["rep"] for r in buckets.collect()} == {1} and buckets.count() == datasets.BANDS
+
+
+def test_texts_are_spread_before_they_are_split(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b  c"), (2, " "), (3, None)], "doc_id long, text string")
+    tokens = datasets.spread_tokens(docs)
+    tokens.explain()
+    # The plan lists the last step first: what stands below the exchange runs before it.
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "split(" in after and "split(" not in before
+    assert [(r["doc_id"], r["_tokens"]) for r in tokens.collect()] == [(1, ["a", "b", "c"])]
