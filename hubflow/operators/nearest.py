@@ -1,13 +1,15 @@
 """Exact k nearest neighbours by cosine similarity, cluster by cluster.
 
 Vectors are gathered around centres, and each cluster knows the widest angle between its
-centre and a member.  A vector first looks for neighbours in its own cluster.  The k-th
-best of them sets the angle within which a better one must lie, and by the triangle
+centre and a member.  A vector first looks for neighbours in a block of its own cluster.
+The k-th best of them sets the angle within which a better one must lie, and by the triangle
 inequality a cluster whose members are all further away is skipped.  The result is that
 of comparing all pairs, which only vectors without any clusters make necessary.
 
-Clusters are cut into blocks of bounded size.  Two blocks meet in one cogroup task, where
-a matrix product scores them and only the best k candidates per query leave the task.
+The blocks are dealt to a few shares of the table.  Two shares meet in one cogroup task, so
+each vector is moved once for every share and not for every block.  The number of shares
+stays the same until one would hold more than ``SHARE_VALUES`` numbers.  A task scores its
+share in small matrix products and gives the best k candidates per query.
 Centres come from a bounded sample; they decide the cost, never the result.
 """
 
@@ -27,8 +29,14 @@ BLOCK_ROWS = 2048
 MAX_CLUSTERS = 2048
 SAMPLE = 20_000
 ROUNDING = 1e-6
+SHARES = 8
+SHARE_VALUES = 10_000_000
+# Rows of queries and of candidates in one matrix product.
+QUERY_ROWS = 512
+CANDIDATE_ROWS = 4096
 
 NEIGHBOUR_SCHEMA = "query_id long, vec_id long, cosine double"
+QUERY_SCHEMA = "id long, v array<double>, norm double, cluster int, share int, within double"
 
 
 def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
@@ -44,31 +52,44 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
             .where((F.col("norm") > 0) & (F.col("norm") < float("inf"))))  # NaN counts as larger than infinity
 
 
-def _block_top_k(k: int):
-    def top(key, queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or candidates.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "cosine": []})
-        candidates = candidates.sort_values("cid", kind="stable")
-        q = np.stack(queries["v"].to_numpy())
-        c = np.stack(candidates["cv"].to_numpy())
-        sims = (q @ c.T) / np.outer(queries["norm"].to_numpy(), candidates["cnorm"].to_numpy())
-        qid = queries["id"].to_numpy()
-        cid = candidates["cid"].to_numpy()
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        take = min(k, len(cid))
-        # The k-th best score per query; everything at or above it is kept so
-        # that ties at the boundary are settled by id in the merge.
-        kth = np.partition(sims, len(cid) - take, axis=1)[:, len(cid) - take]
-        out_q, out_c, out_s = [], [], []
-        for i in range(len(qid)):
-            idx = np.nonzero((sims[i] >= kth[i]) & np.isfinite(sims[i]))[0]
-            idx = idx[np.lexsort((cid[idx], -sims[i, idx]))][:k]
-            out_q.append(np.full(len(idx), qid[i]))
-            out_c.append(cid[idx])
-            out_s.append(sims[i, idx])
-        return pd.DataFrame({"query_id": np.concatenate(out_q), "vec_id": np.concatenate(out_c),
-                             "cosine": np.concatenate(out_s)})
-    return top
+def _cosines(queries: pd.DataFrame) -> np.ndarray:
+    """The cosine of every two rows, or minus infinity for rows of the same id."""
+    v, norm, ids = np.stack(queries["v"].to_numpy()), queries["norm"].to_numpy(), queries["id"].to_numpy()
+    cosines = (v @ v.T) / np.outer(norm, norm)
+    cosines[(ids[:, None] == ids[None, :]) | ~np.isfinite(cosines)] = -np.inf
+    return cosines
+
+
+def _first_of_equal(candidates: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Without the copies of a vector that can be nobody's k best: ties go to the smallest ids."""
+    v = np.stack(candidates["v"].to_numpy())
+    _, same = np.unique(v.view(f"V{v.dtype.itemsize * v.shape[1]}").ravel(), return_inverse=True)
+    place = candidates["id"].groupby(same).rank("dense", na_option="bottom")
+    return candidates[(place <= k + 1).to_numpy()]
+
+
+def _best(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best candidates of each query that lie within its angle."""
+    q, q_norm, q_id = np.stack(queries["v"].to_numpy()), queries["norm"].to_numpy(), queries["id"].to_numpy()
+    c_id = candidates["id"].to_numpy()
+    units, least = q / q_norm[:, None], np.cos(queries["within"].to_numpy()) - ROUNDING
+    row, col, cosine = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    for start in range(0, len(candidates), CANDIDATE_ROWS):
+        part = candidates.iloc[start:start + CANDIDATE_ROWS]
+        c, c_norm = np.stack(part["v"].to_numpy()), part["norm"].to_numpy()
+        hits = np.nonzero(units @ (c / c_norm[:, None]).T >= least[:, None])
+        # A matrix product may round equal pairs differently; summed alone, they tie.
+        for r, i in zip(*(np.array_split(hit, len(hits[0]) // 100_000 + 1) for hit in hits)):
+            exact = np.einsum("ij,ij->i", q[r], c[i]) / (q_norm[r] * c_norm[i])
+            use = np.isfinite(exact) & (q_id[r] != c_id[start + i])
+            row, col = np.concatenate([row, r[use]]), np.concatenate([col, start + i[use]])
+            cosine = np.concatenate([cosine, exact[use]])
+            order = np.lexsort((c_id[col], -cosine, row))
+            place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+            last = order[place == k - 1]
+            least[row[last]] = np.maximum(least[row[last]], cosine[last] - ROUNDING)
+            row, col, cosine = (values[order[place < k]] for values in (row, col, cosine))
+    return pd.DataFrame({"query_id": q_id[row], "vec_id": c_id[col], "cosine": cosine})
 
 
 def _sample_centres(vectors: DataFrame, rows: int, clusters: int) -> np.ndarray:
@@ -102,26 +123,27 @@ def _gather(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     return vectors.select("id", "v", "norm").mapInPandas(place, "id long, v array<double>, norm double, cluster int, angle double")
 
 
-def clusters_in_reach(queries: DataFrame, centres: np.ndarray, widths: np.ndarray) -> DataFrame:
-    """``queries`` with ``reach``: the other clusters that may hold a vector within the angle ``within``."""
+def _near(queries: pd.DataFrame, centres: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Whether each cluster may hold a vector within the angle ``within`` of each query."""
+    return _angles(queries, centres) - widths <= queries["within"].to_numpy()[:, None] + ROUNDING
+
+
+def clusters_in_reach(queries: DataFrame, centres: np.ndarray, widths: np.ndarray, lies_in: np.ndarray) -> DataFrame:
+    """``queries`` with ``reach``, the other clusters that may hold a vector within the angle ``within``, and ``others``.
+
+    ``others`` are the shares that hold a part of these clusters or of the query's own, as ``lies_in`` tells.
+    """
     def look(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             if len(part):
-                near = _angles(part, centres) - widths <= part["within"].to_numpy()[:, None] + ROUNDING
-                near[np.arange(len(part)), part["cluster"]] = False
-                yield part.assign(reach=[np.flatnonzero(row).astype("int32") for row in near])
+                near, own = _near(part, centres, widths), (np.arange(len(part)), part["cluster"])
+                near[own] = True
+                others = near.astype("float32") @ lies_in.astype("float32") > 0
+                near[own] = False
+                yield part.assign(reach=[np.flatnonzero(row).astype("int32") for row in near],
+                                  others=[np.flatnonzero(row).astype("int32") for row in others])
 
-    schema = "id long, v array<double>, norm double, cluster int, block int, within double, reach array<int>"
-    return queries.select("id", "v", "norm", "cluster", "block", "within").mapInPandas(look, schema)
-
-
-def _meet(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` candidates for each query among the blocks of the same keys."""
-    keys = ["cluster", "block", "other", "part"]
-    # Both sides come from one table; naming the keys anew tells their columns apart.
-    given = candidates.select(*[F.col(key).alias(key) for key in keys], F.col("id").alias("cid"), F.col("v").alias("cv"), F.col("norm").alias("cnorm"))
-    return (queries.select(*keys, "id", "v", "norm").groupBy(*keys).cogroup(given.groupBy(*keys))
-            .applyInPandas(_block_top_k(k), NEIGHBOUR_SCHEMA))
+    return queries.mapInPandas(look, f"{QUERY_SCHEMA}, reach array<int>, others array<int>")
 
 
 def cosine_top_k(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -140,26 +162,41 @@ def cosine_top_k(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> Da
     blocks = [math.ceil(sizes[c]["rows"] / block_rows) if c in sizes else 0 for c in range(len(centres))]
     widths = np.array([sizes[c]["width"] if c in sizes else -np.inf for c in range(len(centres))])
 
-    block_count = F.array(*map(F.lit, blocks or [1]))
-    placed = gathered.withColumn("block", F.pmod(F.xxhash64("id"), F.get(block_count, F.col("cluster"))).cast("int"))
-    parts = lambda cluster: F.explode(F.sequence(F.lit(0), F.get(block_count, cluster) - 1))
-
-    own = placed.withColumn("other", F.col("cluster"))
-    at_home = _meet(own.withColumn("part", parts(F.col("cluster"))),
-                    own.withColumnRenamed("block", "part").withColumn("block", parts(F.col("cluster"))), k)
+    # Blocks are numbered cluster by cluster; a share takes neighbouring ones with about as many rows as any other share.
+    cluster_of = np.repeat(np.arange(len(centres)), blocks)
+    block_sizes = np.array([sizes[c]["rows"] / blocks[c] for c in cluster_of])
+    shares = max(SHARES, math.ceil(rows * centres.shape[1] / SHARE_VALUES))
+    share_of = ((np.cumsum(block_sizes) - block_sizes / 2) * shares / max(rows, 1)).astype("int32")
+    lies_in = np.zeros((len(centres), shares), bool)
+    lies_in[cluster_of, share_of] = True
+
+    def look_at_home(part: pd.DataFrame) -> pd.DataFrame:
+        kth = np.partition(_cosines(part), -k, axis=1)[:, -k] if len(part) >= k else -1.0
+        return part.assign(share=share_of[part["block"]], within=np.arccos(np.clip(kth, -1, 1))).drop(columns="block")
+
+    of_cluster = lambda numbers: F.get(F.array(*map(F.lit, numbers or [0])), F.col("cluster"))
+    block = of_cluster([int(n) for n in np.cumsum(blocks) - blocks]) + F.pmod(F.xxhash64("id"), of_cluster(blocks))
+    homes = gathered.select("id", "v", "norm", "cluster", block.cast("int").alias("block")).groupBy("block")
+    clusters_in_reach(homes.applyInPandas(look_at_home, QUERY_SCHEMA), centres, widths, lies_in).write.parquet(f"{folder}/queries")
+    placed = spark.read.parquet(f"{folder}/queries")
+
+    def meet(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "cosine": []})]
+        if len(queries) and len(candidates):
+            queries, candidates = queries.sort_values("cluster"), _first_of_equal(candidates, k)
+            for start in range(0, len(queries), QUERY_ROWS):
+                part = queries.iloc[start:start + QUERY_ROWS]
+                near = _near(part, centres, widths).any(axis=0)
+                found.append(_best(part, candidates[near[candidates["cluster"]]], k))
+        return pd.concat(found[1:] or found)
+
+    asking = placed.select("share", F.explode("others").alias("other"), "id", "v", "norm", "cluster", "within")
+    # At most one row per share and cluster.
+    wanted = placed.select(F.col("share").alias("asking"), F.explode(F.array_append("reach", F.col("cluster"))).alias("cluster")).distinct()
+    # Read anew, so that the columns of both sides differ.
+    asked = (spark.read.parquet(f"{folder}/queries").select("cluster", F.col("share").alias("other"), "id", "v", "norm")
+             .join(F.broadcast(wanted), "cluster").select(F.col("asking").alias("share"), "other", "id", "v", "norm", "cluster"))
+    found = asking.groupBy("share", "other").cogroup(asked.groupBy("share", "other")).applyInPandas(meet, NEIGHBOUR_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.desc("cosine"), F.asc("vec_id"))
-    at_home.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).write.parquet(f"{folder}/own")
-    first = spark.read.parquet(f"{folder}/own")
-    if len(centres) <= 1:
-        return first.select("query_id", F.col("rank").cast("int"), "vec_id", "cosine")
-
-    kth = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.acos(F.least("cosine", F.lit(1.0))).alias("within"))
-    asking = clusters_in_reach(placed.join(kth, "id", "left").fillna(math.pi, "within"), centres, widths)
-    asking.where(F.size("reach") > 0).write.parquet(f"{folder}/asking")
-    queries = spark.read.parquet(f"{folder}/asking").withColumn("other", F.explode("reach"))
-    wanted = queries.select("cluster", "block", "other").distinct()
-    candidates = (spark.read.parquet(f"{folder}/clusters").withColumnRenamed("cluster", "other")
-                  .withColumn("part", F.pmod(F.xxhash64("id"), F.get(block_count, F.col("other"))).cast("int")).join(wanted, "other"))
-    away = _meet(queries.withColumn("part", parts(F.col("other"))), candidates, k)
-    return (first.drop("rank").unionByName(away).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int"), "vec_id", "cosine"))

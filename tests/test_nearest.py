@@ -59,3 +59,21 @@ def test_most_clusters_are_skipped(spark, monkeypatch):
     assert all(np.allclose([found[i][rank] for rank in (1, 2, 3, 4)], best[i], atol=1e-12) for i in range(len(vectors)))
     visits = [len(r["reach"]) for r in seen[0].collect()]
     assert len(visits) == len(vectors) and np.mean(visits) < 5
+
+
+def test_vectors_without_clusters_move_once_per_share(spark, monkeypatch):
+    """Every cluster is in reach, yet a vector is sent to a fixed number of shares; copies rank by id."""
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(640, 16))
+    vectors[100:400:3] = vectors[0]
+    seen = []
+    reach = nearest.clusters_in_reach
+    monkeypatch.setattr(nearest, "clusters_in_reach", lambda *args: seen.append(reach(*args)) or seen[-1])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    got = nearest.cosine_top_k(nearest.usable_vectors(df, "vec_id", "v"), 3, block_rows=10).collect()
+    found = {(row["query_id"], row["rank"]): row["vec_id"] for row in got}
+    assert len(got) == len(found) == 3 * len(vectors)
+    assert [found[0, rank] for rank in (1, 2, 3)] == [100, 103, 106]
+    assert [found[103, rank] for rank in (1, 2, 3)] == [0, 100, 106]
+    sent = seen[0].selectExpr("size(reach) AS clusters", "size(others) AS shares").toPandas()
+    assert sent["clusters"].max() > 30 and sent["shares"].max() == nearest.SHARES
