@@ -284,23 +284,23 @@ def spread_tokens(docs: DataFrame) -> DataFrame:
 
 
 def distinct_sets(docs: DataFrame, scratch: str, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> tuple[DataFrame, DataFrame]:
-    """The documents that have tokens, each with the smallest one of the same shingle set, and that one's set and buckets.
+    """The documents that have tokens, each with the smallest one of the same shingle set, and that one's buckets.
 
-    Grouping is on a digest, so the shuffle carries small keys.  The sets are written
-    under ``scratch`` once, with their bucket in each band of the MinHash signature; later
-    joins read them back instead of computing them again, and only comparisons move whole sets.
+    Grouping is on a digest, so the shuffle carries small keys.  The digests are written
+    under ``scratch`` once, with the bucket in each band of the MinHash signature.  The sets,
+    which take more space than the texts, are not: few of them are ever compared.
     """
     (spread_tokens(docs).select("doc_id", shingle_set(F.col("_tokens")).alias("s"))
      .withColumn("_key", F.sha2(F.concat_ws(",", F.array_sort("s").cast("array<string>")), 256))
      .withColumn("_signature", minhash(F.col("s"), bands * rows))
      .withColumn("buckets", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                         lambda b: F.xxhash64(b, F.slice("_signature", b * rows + 1, rows))))
-     .drop("_signature").write.mode("overwrite").parquet(f"{scratch}/sets"))
-    sets = docs.sparkSession.read.parquet(f"{scratch}/sets")
-    reps = sets.groupBy("_key").agg(F.min("doc_id").alias("rep"))
-    members = sets.select("doc_id", "_key").join(reps, "_key").select("doc_id", "rep")
-    rep_sets = sets.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("rep"), "s", "buckets")
+     .select("doc_id", "_key", "buckets").write.mode("overwrite").parquet(f"{scratch}/signatures"))
+    signatures = docs.sparkSession.read.parquet(f"{scratch}/signatures")
+    reps = signatures.groupBy("_key").agg(F.min("doc_id").alias("rep"))
+    members = signatures.select("doc_id", "_key").join(reps, "_key").select("doc_id", "rep")
+    rep_sets = signatures.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("rep"), "buckets")
     return members, rep_sets
 
 
@@ -309,10 +309,26 @@ def signature_buckets(rep_sets: DataFrame) -> DataFrame:
     return rep_sets.select("rep", F.posexplode("buckets").alias("band", "bucket"))
 
 
-def similar_sets(candidates: DataFrame, rep_sets: DataFrame, threshold: float) -> DataFrame:
+def compared_sets(docs: DataFrame, rep_sets: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The buckets that several distinct sets share, and the shingles of these sets.
+
+    Only such sets can be similar.  Their texts are split once more, so that no others have to be kept or moved.
+    """
+    spark, buckets = docs.sparkSession, signature_buckets(rep_sets)
+    shared = (buckets.groupBy("band", "bucket").agg(F.min("rep").alias("first"), F.max("rep").alias("last"))
+              .where("first < last").select("band", "bucket"))
+    buckets.join(shared, ["band", "bucket"]).write.mode("overwrite").parquet(f"{scratch}/buckets")
+    met = spark.read.parquet(f"{scratch}/buckets")
+    texts = docs.select("doc_id", "text").join(met.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    (texts.select("doc_id", word_tokens(F.col("text")).alias("_tokens"))
+     .select(F.col("doc_id").alias("rep"), shingle_set(F.col("_tokens")).alias("s")).write.mode("overwrite").parquet(f"{scratch}/sets"))
+    return met, spark.read.parquet(f"{scratch}/sets")
+
+
+def similar_sets(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The candidate pairs (ra, rb) whose full shingle sets have Jaccard similarity at least ``threshold``."""
-    sets_a = rep_sets.select(F.col("rep").alias("ra"), F.col("s").alias("sa"))
-    sets_b = rep_sets.select(F.col("rep").alias("rb"), F.col("s").alias("sb"))
+    sets_a = sets.select(F.col("rep").alias("ra"), F.col("s").alias("sa"))
+    sets_b = sets.select(F.col("rep").alias("rb"), F.col("s").alias("sb"))
     return (candidates.join(sets_a, "ra").join(sets_b, "rb")
             .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("similarity_est"))
             .where(F.col("similarity_est") >= threshold))
@@ -331,11 +347,11 @@ def near_duplicate_pairs(docs: DataFrame, scratch: str, threshold: float = NEAR_
     sets, so no reported pair is below ``threshold``.
     """
     members, rep_sets = distinct_sets(docs, scratch, bands, rows)
-    buckets = signature_buckets(rep_sets)
+    buckets, sets = compared_sets(docs, rep_sets, scratch)
     candidates = (buckets.alias("x").join(buckets.alias("y"), ["band", "bucket"])
                   .where(F.col("x.rep") < F.col("y.rep"))
                   .select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb")).distinct())
-    verified = similar_sets(candidates, rep_sets, threshold)
+    verified = similar_sets(candidates, sets, threshold)
     same = rep_sets.select(F.col("rep").alias("ra"), F.col("rep").alias("rb"), F.lit(1.0).alias("similarity_est"))
     group_pairs = verified.unionByName(same)
     ma = members.select(F.col("doc_id").alias("da"), F.col("rep").alias("ra"))
@@ -360,22 +376,24 @@ def copy_groups(docs: DataFrame, scratch: str, threshold: float = NEAR_THRESHOLD
     """
     spark = docs.sparkSession
     members, rep_sets = distinct_sets(docs, scratch)
-    buckets = signature_buckets(rep_sets)
+    buckets, sets = compared_sets(docs, rep_sets, scratch)
 
     def grouped(links: DataFrame) -> DataFrame:
-        alone = rep_sets.select("rep", F.col("rep").alias("with"))
+        alone = sets.select("rep", F.col("rep").alias("with"))
         return connected_components(links.select(F.col("rb").alias("rep"), F.col("ra").alias("with")).unionByName(alone), "rep", "with")
 
-    firsts = buckets.groupBy("band", "bucket").agg(F.min("rep").alias("ra"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = buckets.groupBy("band", "bucket").agg(F.min("rep").alias("ra"))
     near_first = buckets.join(firsts, ["band", "bucket"]).where("rep <> ra").select("ra", F.col("rep").alias("rb")).distinct()
-    similar_sets(near_first, rep_sets, threshold).select("ra", "rb").write.mode("overwrite").parquet(f"{scratch}/first_links")
+    similar_sets(near_first, sets, threshold).select("ra", "rb").write.mode("overwrite").parquet(f"{scratch}/first_links")
     first_links = spark.read.parquet(f"{scratch}/first_links")
 
     met = buckets.join(grouped(first_links), "rep").groupBy("band", "bucket", "component").agg(F.min("rep").alias("rep"))
     others = (met.alias("x").join(met.alias("y"), ["band", "bucket"]).where(F.col("x.rep") < F.col("y.rep"))
               .select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb")).distinct())
-    later_links = similar_sets(others.join(near_first, ["ra", "rb"], "left_anti"), rep_sets, threshold).select("ra", "rb")
-    return members.join(grouped(first_links.unionByName(later_links)), "rep").select("doc_id", F.col("component").alias("group_id"))
+    later_links = similar_sets(others.join(near_first, ["ra", "rb"], "left_anti"), sets, threshold).select("ra", "rb")
+    # Sets that share no bucket are in no component.
+    return members.join(grouped(first_links.unionByName(later_links)), "rep", "left").select(
+        "doc_id", F.coalesce("component", "rep").alias("group_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -152,6 +152,15 @@ def test_buckets_are_read_without_the_whole_sets(spark, scratch_dir, capsys):
     assert {r["rep"] for r in buckets.collect()} == {1} and buckets.count() == datasets.BANDS
 
 
+def test_only_sets_that_share_a_bucket_are_kept(spark, scratch_dir):
+    base = [f"w{i}" for i in range(100)]
+    docs = {1: " ".join(base), 2: " ".join(base[1:]), **{10 + i: " ".join(f"u{i}x{j}" for j in range(40)) for i in range(30)}}
+    docs[50] = docs[10]
+    group = check_groups(spark, docs, scratch_dir)
+    assert group[2] == 1 and group[50] == 10 and group[11] == 11
+    assert [len(r["s"]) for r in spark.read.parquet(f"{scratch_dir}/out/sets").orderBy("rep").collect()] == [96, 95]
+
+
 def test_texts_are_spread_before_they_are_split(spark, capsys):
     docs = spark.createDataFrame([(1, "a b  c"), (2, " "), (3, None)], "doc_id long, text string")
     tokens = datasets.spread_tokens(docs)
