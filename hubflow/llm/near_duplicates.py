@@ -133,8 +133,8 @@ def signature_posts(classes: DataFrame) -> DataFrame:
             .select("cid", "central", F.explode(F.expr(f"slice(posts, 1, size(posts) - {MATCHES - 1}).posting")).alias("posting")))
 
 
-def candidate_links(classes: DataFrame) -> DataFrame:
-    """Pairs of sets (a, b) that join all sets with enough agreeing coordinates into groups."""
+def candidate_groups(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of sets (a, b) that join all sets with enough agreeing coordinates, and the group of each linked set."""
     posts = _written(signature_posts(classes), "signature-posts")
     hubs = (posts.groupBy("posting").agg(F.max(F.struct("central", "cid")).alias("hub"), F.count("*").alias("n"))
             .where("n > 1").select("posting", F.col("hub.cid").alias("b")))
@@ -142,7 +142,7 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     close = _written(_agreeing(held.select("a", "b").distinct(), classes), "signature-links")
     # Sets unlike the central one may still be like others under the same posting.  Only
     # links between sets that are not yet in one group can change the groups.
-    group = _written(_groups(close), "signature-groups")
+    group = _groups(close)
 
     def grouped(df: DataFrame, name: str) -> DataFrame:
         of = group.select(F.col("cid").alias(name), F.col("component").alias("known")).hint("merge")
@@ -152,7 +152,8 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     others = grouped(posts.select("posting", F.col("cid").alias("b")), "b")
     rest = (apart.join(others.hint("merge"), "posting").where("a_group != b_group")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return close.unionByName(_agreeing(rest, classes))
+    further = _written(_agreeing(rest, classes), "further-links")
+    return close.unionByName(further), _joined_groups(group, further)
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -161,17 +162,11 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(members, "cid", "star")
 
 
-def stars(links: DataFrame) -> DataFrame:
-    """Fewer links (a, b) with the same connected groups.
-
-    Each set keeps its link to the set that most others are linked to, and its
-    other partners are linked to that one instead, which many sets have in common.
-    """
-    linked = links.groupBy("b").agg(F.count("*").alias("n"))
-    best = _written(links.join(linked.hint("merge"), "b").groupBy("a").agg(F.max(F.struct("n", "b")).alias("best"))
-                    .select("a", F.col("best.b").alias("star")), "signature-stars")
-    others = links.join(best.hint("merge"), "a").where("b != star").select(F.col("star").alias("a"), "b").distinct()
-    return best.select("a", F.col("star").alias("b")).unionByName(others)
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``groups`` that _groups found, with those joined that ``links`` connect."""
+    if links.isEmpty():
+        return groups
+    return _groups(groups.select(F.col("cid").alias("a"), F.col("component").alias("b")).union(links.select("a", "b")))
 
 
 def full_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -194,7 +189,8 @@ def full_sets(docs: DataFrame, classes: DataFrame, wanted: DataFrame, size: int)
 
 def compare_sets(table: pa.Table) -> pa.Table:
     """Links (a, b) that join the similar sets of each component in the table, beyond those of one ``part``."""
-    table = table.sort_by("component")
+    # In order of ``cid`` the links lead to the smallest set, which leaves less to do when they are joined into groups.
+    table = table.sort_by([("component", "ascending"), ("cid", "ascending")])
     cid, block, part = (table[c].to_numpy() for c in ("cid", "block", "part"))
     found = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     starts = np.nonzero(np.append(True, np.diff(table["component"].to_numpy()) != 0))[0]
@@ -207,12 +203,8 @@ def compare_sets(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate([a for a, _ in links]), "b": np.concatenate([b for _, b in links])})
 
 
-def confirmed_links(docs: DataFrame, classes: DataFrame, links: DataFrame, size: int) -> DataFrame:
-    """Links (a, b) between sets that are similar in full, for the groups that ``links`` form.
-
-    They have the same connected groups as all similar pairs.
-    """
-    groups = _groups(links)
+def confirmed_groups(docs: DataFrame, classes: DataFrame, links: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """The group of each set that is similar in full to another, within the candidate ``groups`` that ``links`` form."""
     # Written once: all texts are read for it, and large groups need their sets twice.
     sets = _written(full_sets(docs, classes, groups, size), "full-sets")
     linked = links.groupBy(F.col("b").alias("cid")).agg(F.count("*").alias("n"))
@@ -232,16 +224,16 @@ def confirmed_links(docs: DataFrame, classes: DataFrame, links: DataFrame, size:
         return _written(sets.join(placed.hint("merge"), "cid").groupBy("task")
                         .applyInArrow(compare_sets, "a bigint, b bigint"), "similar-sets")
 
-    near = compared(placed)
+    near = _groups(compared(placed))
     large = groups.join(sizes.where(F.col("members") > GROUP_BLOCK), "component").select("cid", "component")
     if large.isEmpty():
         return near
-    return near.unionByName(compared(_outside_largest_part(large, near)))
+    return _joined_groups(near, compared(_outside_largest_part(large, near)))
 
 
-def _outside_largest_part(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Tasks that hold the sets outside their group's largest linked part against all other sets of the group."""
-    part = _groups(links.join(groups.select(F.col("cid").alias("a")), "a", "left_semi")).withColumnRenamed("component", "part")
+def _outside_largest_part(groups: DataFrame, near: DataFrame) -> DataFrame:
+    """Tasks that hold the sets outside their group's largest linked part, as found in ``near``, against all other sets of the group."""
+    part = near.withColumnRenamed("component", "part").hint("merge")
     parts = _written(groups.join(part, "cid", "left").withColumn("part", F.coalesce("part", "cid")), "group-parts")
     largest = (parts.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component")
                .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("members")).where("members > main.n"))
@@ -291,8 +283,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5) -> DataFrame:
     classes = _written(features.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
         .withColumn("cid", F.monotonically_increasing_id()), "shingle-sets")
-    links = _written(stars(_written(candidate_links(classes), "signature-pairs")), "set-links")
-    linked = _groups(confirmed_links(docs, classes, links, size))
+    linked = confirmed_groups(docs, classes, *candidate_groups(classes), size)
     labelled = classes.join(linked.hint("merge"), "cid", "left").select("digest", "doc_id", F.coalesce("component", "cid").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labelled.join(smallest.hint("merge"), "component").select("digest", "component_id", "component")

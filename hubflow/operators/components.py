@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from hubflow.session import work_dir
 
+ROWS_PER_FILE = 500_000
+
 
 def shared_key_links(members: DataFrame) -> DataFrame:
     """Links (a, b) from each node ``n`` to the smallest node b of each key ``k`` that it shares with others."""
@@ -39,14 +41,16 @@ def connected_components(members: DataFrame, node: str, key: str) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     edges = written(members.select(F.col(node).alias("n"), F.col(key).alias("k")).where("n is not null and k is not null"), "members")
+    # No later table is longer than twice this one.  Small ones would take longer to open and commit, a file for each partition, than to compute.
+    files = edges.count() // ROWS_PER_FILE + spark.sparkContext.defaultParallelism
     # Tables as long as the graph are joined by merging: compressed files look small enough to broadcast when they are not.
-    links = written(shared_key_links(edges), "links-0")
+    links = written(shared_key_links(edges).coalesce(files), "links-0")
     step = 0
     while True:
         ends = links.select(F.col("a").alias("n"), F.col("b").alias("other"), F.lit(1).alias("down")).union(
             links.select("b", "a", F.lit(0)))
         around = written(ends.groupBy("n").agg(F.least("n", F.min("other")).alias("least"), F.sum("down").alias("down"),
-                                               F.count("*").alias("links")), f"around-{step}")
+                                               F.count("*").alias("links")).coalesce(files), f"around-{step}")
         if around.where("down > 0 and links > 1").isEmpty():
             break
         step += 1
@@ -55,7 +59,7 @@ def connected_components(members: DataFrame, node: str, key: str) -> DataFrame:
         least = lowered.groupBy("a").agg(F.min("b").alias("least"))
         others = lowered.join(least.hint("merge"), "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                                                F.col("least").alias("b"))
-        links = written(others.distinct(), f"links-{step}")
+        links = written(others.distinct().coalesce(files), f"links-{step}")
     nodes = edges.select("n").distinct()
     return written(nodes.join(links.hint("merge"), nodes["n"] == links["a"], "left")
-                   .select(F.col("n").alias(node), F.coalesce("b", "n").alias("component")), "components")
+                   .select(F.col("n").alias(node), F.coalesce("b", "n").alias("component")).coalesce(files), "components")
