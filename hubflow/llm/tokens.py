@@ -32,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hubflow.llm import simple8b
 from hubflow.llm.batches import text_slices
@@ -41,43 +42,116 @@ from hubflow.sources.tables import table_scan
 END_ID = 0
 SEGMENT_IDS = 1_000_000
 SHARD_CHARS = 64_000_000
-# Encoded words that a task remembers at a time, in about 100 MB.
+# Encoded pieces that a task remembers at a time, in about 100 MB.
 KNOWN_WORDS = 400_000
 
 MANIFEST = "path string, shard bigint, part bigint, offset bigint, size bigint, n_docs bigint, n_ids bigint"
 DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
-# White space before a word's own space is one piece, and so is white space at the end of
-# a text.  A text may not be cut before a space that lies inside such a piece.
-UNSAFE_SPACE = re.compile(r"\s \s|\s \Z")
+# Kinds of characters.  Code points beyond the table are of the first kind.
+OTHER, LETTER, MARK, SPACE, NEWLINE, WHITE = range(6)
+
+
+def character_kind(char: str) -> int:
+    if char in " \n":
+        return SPACE if char == " " else NEWLINE
+    if char.isspace():
+        return WHITE
+    if char.isalpha() and char < "\u0250":
+        return LETTER
+    return MARK if char.isascii() and not char.isdigit() else OTHER
+
+
+KINDS = np.array([*(character_kind(chr(code)) for code in range(0x3001)), OTHER], np.uint8)
+LETTERS = [chr(code) for code in np.flatnonzero(KINDS == LETTER)]
+WORD = re.compile(f" ?[{''.join(LETTERS)}]+")
+# Whether a piece begins between two characters of these kinds.
+BEGINS = np.zeros((6, 6), bool)
+BEGINS[[OTHER, LETTER, MARK], SPACE] = True
+BEGINS_IN_WORDS = BEGINS.copy()
+BEGINS_IN_WORDS[LETTER, [MARK, NEWLINE]] = True
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts piece by piece, each distinct piece once.
 
     Byte-level BPE never joins characters across the start of a word that
-    follows a space, so the ids of a text are those of its words in a row.
+    follows a space, across the end of a word's letters, or after a single line
+    break, so the ids of a text are those of its pieces in a row.  White space in a
+    row is one piece with the word after it, because its parts depend on each other.
     """
 
     def __init__(self, path: str):
         # Spark runs as many tasks as there are cores; threads of the library's own would only compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Some tokenizers put a space before every text, which the parts of a word must not get.
+        whole, letter, mark = self._encode(["a.", "a", "."])
+        self.in_words = whole == letter + mark
+        # With nothing but byte-level splitting before the model, a word of letters can go to the model at once.
+        self.plain = self.in_words and self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = str.maketrans({char: spelled.pre_tokenize_str(char)[0][0] for char in [" ", *LETTERS]})
+        self.known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces; words of letters skip the steps before the model where these change nothing but the spelling."""
+        if not self.plain:
+            return self._encode(pieces)
+        tokenize, word, spelling = self.tokenizer.model.tokenize, WORD.fullmatch, self.spelling
+        found = [array("I", [token.id for token in tokenize(piece.translate(spelling))]).tobytes() if word(piece) else None for piece in pieces]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(others, self._encode([pieces[i] for i in others])):
+            found[i] = ids
+        return found
+
+    def _pieces(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where the pieces of the texts that begin at ``starts`` begin."""
+        kinds = KINDS[np.minimum(codes, len(KINDS) - 1)]
+        begins = np.zeros(len(codes) + 1, bool)
+        begins[1:-1] = (BEGINS_IN_WORDS if self.in_words else BEGINS).ravel()[kinds[:-1] * np.uint8(6) + kinds[1:]]
+        if self.in_words:
+            breaks = np.flatnonzero((kinds[1:-1] == NEWLINE) & (kinds[2:] == LETTER) & (kinds[:-2] < SPACE))
+            begins[breaks + 2] = True
+        begins[starts] = True
+        return np.flatnonzero(begins[:-1])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit numbers."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        cut = [None if UNSAFE_SPACE.search(text) else text.split(" ") for text in texts]
-        new = list({word for words in cut if words for word in words[1:]}.difference(self.known))
-        self.known.update(zip(new, self._encode([" " + word for word in new])))
-        heads = self._encode([text if words is None else words[0] for text, words in zip(texts, cut)])
-        return [head if words is None else head + b"".join(map(self.known.__getitem__, words[1:]))
-                for head, words in zip(heads, cut)]
+        # Added tokens are found before a text is split, so they may lie across pieces.
+        whole = [i for i, text in enumerate(texts) if any(token in text for token in self.added)]
+        cut = list(texts)
+        for i in whole:
+            cut[i] = ""
+        data = "".join(cut).encode("utf-32-le")
+        starts = np.cumsum([0, *map(len, cut)])
+        at = self._pieces(np.frombuffer(data, "<u4"), starts)
+        offsets = pa.py_buffer(np.append(at, starts[-1]) * 4)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(at), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        coded = list(map(self.known.get, distinct))
+        new = [i for i, ids in enumerate(coded) if ids is None]
+        for i, ids in zip(new, self._encode_pieces([distinct[i].decode("utf-32-le") for i in new])):
+            coded[i] = self.known[distinct[i]] = ids
+
+        # The ids of all pieces in a row, taken from those of the distinct ones.
+        which = pieces.indices.to_numpy()
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        counts = sizes[which]
+        ends = np.append(0, np.cumsum(counts))
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(coded), np.uint32)[places].tobytes()
+        bounds = (ends[np.searchsorted(at, starts)] * 4).tolist()
+        found = [ids[begin:end] for begin, end in zip(bounds, bounds[1:])]
+        for i, own in zip(whole, self._encode([texts[i] for i in whole])):
+            found[i] = own
+        return found
 
 
 def pack_segment(doc_ids: pa.Array, ids: list[bytes]) -> tuple[bytes, int]:

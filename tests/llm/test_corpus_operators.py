@@ -166,6 +166,28 @@ def test_token_files(spark, documents, nothing):
     assert read_tokens(write_tokens(nothing, tokenizer_path(), work_dir(spark, "test-ids"))).count() == 0
 
 
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder = WordEncoder(tokenizer_path())
+    names = sorted({w for text in made_up_texts(21, 5) for w in text.split()})
+    texts = [" ".join(f" {name}{mark}" for name in names) for mark in ("", ".", ",", "!", "?", ".\nand", ".<|endoftext|>")]
+    texts += [" ".join(name + mark for name in names) for mark in ("", ".", ",", "!", "?", ".\nand", "'s")]
+    assert encoder.encode(texts) == encoder._encode(texts)
+    letters = [name for name in names if "漢" not in name]
+    texts = [" ".join(["and", *(name + mark for name in letters)]) for mark in ("", ".", ",", "!", "?", ".\nand")]
+    encoder = WordEncoder(tokenizer_path())
+    assert encoder.encode(texts) == encoder._encode(texts)
+    assert len(encoder.known) <= len(letters) + 10
+
+
+def test_a_tokenizer_that_puts_a_space_before_texts(tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    tokenizer.save(str(tmp_path / "prefix.json"))
+    texts = ["one. two, three", " one.\nTwo", "", "it's one"]
+    ids = [np.frombuffer(i, np.uint32).tolist() for i in WordEncoder(str(tmp_path / "prefix.json")).encode(texts)]
+    assert ids == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_white_space_at_the_end_of_a_text(tmp_path):
     tokenizer = Tokenizer(BPE({"a": 0, "Ġ": 1, "Ċ": 2, "ĠĠ": 3, "ĊĠ": 4}, [("Ġ", "Ġ"), ("Ċ", "Ġ")]))
     tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
