@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ from hubflow.functions.text import lower_term
 CHUNK_SCHEMA = "record_id long, chunk_no int, text string, last boolean"
 RESULT_SCHEMA = "record_id long, flagged boolean, term string, detected_at_char int, chunks int"
 STATE_SCHEMA = "tail string, length int, pending string, next_no int, last_no int, checked int, term string, at int"
+RESULT_COLUMNS = pd.Index([field.split()[0] for field in RESULT_SCHEMA.split(", ")])
 
 
 def lower_chars(text: str) -> str:
     """Lower-case code point by code point, keeping the length (as the batch checks do)."""
-    return "".join(lower_term(c) if len(lower_term(c)) == 1 else c for c in text)
+    # Only a capital sigma depends on its neighbours: at the end of a word it would get its final form.
+    return lower_term(text.replace("Σ", "σ"))
 
 
 def first_ending_term(lowered: str, start: int, end: int, terms: Sequence[str]) -> tuple[str, int] | None:
@@ -70,15 +73,18 @@ def _checker(terms: Sequence[str], buffer_chars: int, timeout_ms: int):
                     pending[int(no)] = text or ""
                 if last:
                     last_no = int(no)
+        delivered = []
         while next_no in pending:
-            piece = lower_chars(pending.pop(next_no))
-            tail, length, next_no = tail + piece, length + len(piece), next_no + 1
-            while term is None and checked + buffer_chars <= length:
-                point = checked + buffer_chars
-                term = check(point)
-                at = point if term is not None else None
-                checked = point
-            tail = tail[max(0, checked - longest + 1 - (length - len(tail))):]
+            delivered.append(pending.pop(next_no))
+            next_no += 1
+        piece = lower_chars("".join(delivered))
+        tail, length = tail + piece, length + len(piece)
+        while term is None and checked + buffer_chars <= length:
+            point = checked + buffer_chars
+            term = check(point)
+            at = point if term is not None else None
+            checked = point
+        tail = tail[max(0, checked - longest + 1 - (length - len(tail))):]
 
         done = 0 <= last_no < next_no
         if done:
@@ -91,8 +97,9 @@ def _checker(terms: Sequence[str], buffer_chars: int, timeout_ms: int):
             if term is None and checked < length:
                 term = check(length)
                 at = length if term is not None else None
-            yield pd.DataFrame({"record_id": [record_id], "flagged": [term is not None],
-                                "term": [term], "detected_at_char": [at], "chunks": [next_no]})
+            # A frame of plain objects is one block; a block per type would take far longer to build for each response.
+            row = [record_id, term is not None, term, at, next_no]
+            yield pd.DataFrame(np.array([row], dtype=object), columns=RESULT_COLUMNS)
 
     return run
 
