op7_embedding_groups: score graph neighbours in small blocks and stop finished walks

Symptom: Nearly all CPU time of the search for similar embeddings went into walking the neighbour graphs.
Evidence: In a profile of the search, copying the vectors of every (query, neighbour) pair of a step and sorting these pairs took about three quarters of the time, scoring them a tenth. Finished queries were ranked again in every step.
Fix: Neighbours are marked in a table of pairs and scored 1,024 at a time, and a query leaves the walk when it finds nothing new. The same pairs are scored as before; on 31 captured shard parts the output is identical.
Effect: at 0.6 GB of input CPU 943 -> 600 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 19167 -> 7238 s, shuffle 36.79 -> 36.79 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 141 -> 52 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 1309 -> 702 s, shuffle 1.05 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 93 -> 42 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -41,6 +41,7 @@ NEAR = FAR = 48
 ALPHA = 1.2
 BEAM = 16
 QUERIES = 512
+PAIRS = 1_024
 
 MEMBER = "vec_id bigint, unit binary, shard bigint, shards array<bigint>"
 
@@ -129,7 +130,7 @@ def pruned_neighbours(table: pa.Table) -> pa.Table:
 def range_search(units: np.ndarray, begins: np.ndarray, counts: np.ndarray, targets: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(query, member) pairs within range that a walk from the medoid reaches."""
     cosine = np.full((len(queries), len(units)), -2.0)
-    done = np.zeros(cosine.shape, bool)
+    met, done = np.zeros(cosine.shape, bool), np.zeros(cosine.shape, bool)
     medoid = int(np.argmax(units @ units.mean(0)))
     cosine[:, medoid] = queries @ units[medoid]
 
@@ -137,18 +138,19 @@ def range_search(units: np.ndarray, begins: np.ndarray, counts: np.ndarray, targ
         done[query, member] = True
         many = counts[member]
         reached = targets[np.repeat(begins[member] - np.cumsum(many) + many, many) + np.arange(many.sum())]
-        query = np.repeat(query, many)
-        new = np.unique((query * len(units) + reached)[cosine[query, reached] == -2.0])
-        query, reached = new // len(units), new % len(units)
-        cosine[query, reached] = np.einsum("ij,ij->i", queries[query], units[reached])
+        met[np.repeat(query, many), reached] = True
+        query, reached = np.divmod(np.flatnonzero(met & (cosine == -2.0)), len(units))
+        for at in range(0, len(query), PAIRS):  # the vectors of all pairs at once would take far more memory than the shard
+            some = query[at:at + PAIRS], reached[at:at + PAIRS]
+            cosine[some] = np.einsum("ij,ij->i", queries[some[0]], units[some[1]])
 
     beam = min(BEAM, len(units))
-    while True:  # walk: expand the best members met so far until none of them is new
-        best = np.argpartition(-cosine, beam - 1, axis=1)[:, :beam]
-        query, slot = np.nonzero(~np.take_along_axis(done, best, 1) & (np.take_along_axis(cosine, best, 1) > -2.0))
-        if len(query) == 0:
-            break
-        expand(query, best[query, slot])
+    walking = np.arange(len(queries))
+    while len(walking):  # walk: expand the best members met so far until none of them is new
+        best = np.argpartition(-cosine[walking], beam - 1, axis=1)[:, :beam]
+        at, slot = np.nonzero(~done[walking[:, None], best] & (cosine[walking[:, None], best] > -2.0))
+        expand(walking[at], best[at, slot])
+        walking = walking[np.unique(at)]
     while True:  # widen: everything within range leads on
         query, member = np.nonzero((cosine >= COSINE) & ~done)
         if len(query) == 0:
